@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.feeds import FEEDS
 from strata.operators.counts import row_counts
-from strata.plans import audits, cleaning, display, landing, marts, quality
+from strata.plans import audits, cleaning, display, landing, marts, publish, quality
 from strata.plans.marts import CleanTables
+from strata.plans.publish import Warehouse
 from strata.sources.tables import (
     LANDING_CUSTOMER,
     LANDING_SALE,
@@ -25,6 +26,7 @@ from strata.sources.tables import (
     read_parquet_table,
     read_raw_tables,
 )
+from strata.storage import new_work_area
 
 
 def raw_tables(spark: SparkSession, folder: str) -> RawTables:
@@ -330,3 +332,25 @@ def invalid_field_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def strict_feed_typing(spark: SparkSession, folder: str) -> DataFrame:
     return landing.strict_typing_summary(landing_tables(spark, folder))
+
+
+# Whole-layer jobs ----------------------------------------------------------------
+
+
+def fresh_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """A new warehouse under the shared checkpoint folder, with its own database names."""
+    root = new_work_area(spark, label)
+    return Warehouse(root=root, prefix=f"strata_{root.rsplit('-', 1)[-1]}")
+
+
+def silver_layer_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the six clean-layer tables, check orphans, and report their row counts."""
+    counts, _ = publish.build_clean_layer(raw_tables(spark, folder), fresh_warehouse(spark, "clean-layer"))
+    return counts
+
+
+def gold_layer_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the clean inputs once, rebuild the nine mart tables and the customer-360 view."""
+    wh = fresh_warehouse(spark, "mart-layer")
+    clean = publish.save_clean_inputs(raw_tables(spark, folder), wh)
+    return publish.build_mart_layer(clean, wh)
