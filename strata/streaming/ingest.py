@@ -167,7 +167,7 @@ def load_feed(
         arrival_time_as_load_time=arrival_time_as_load_time,
     )
     if comment is not None:
-        spark.sql(f"ALTER TABLE {target.table} SET TBLPROPERTIES ('comment' = '{_quote(comment)}')")
+        spark.sql(f"COMMENT ON TABLE {target.table} IS '{_quote(comment)}'")
     return LoadReport(target.table, False, spark.table(target.table).count(), generation)
 
 
