@@ -110,3 +110,20 @@ def test_replaying_a_batch_changes_nothing(spark, scratch_dir, batch_raw):
     clean = clean_tables(batch_raw)
     assert same(upsert.clean_sales_view(spark, state), clean.sales)
     assert same(upsert.monthly_product_sales_view(spark, state), marts.monthly_product_sales(clean))
+
+
+def test_history_merged_batch_by_batch_equals_the_batch_history(spark, scratch_dir, batch_raw):
+    from strata.plans.audits import customer_history
+    from strata.streaming.history import merge_customer_history, read_history
+    from strata.streaming.upsert import BucketedTable
+
+    table = BucketedTable(os.path.join(scratch_dir, "history"), ("customer_id",), 4)
+    extra = [(1, "Ana Lima", "F", D, "Recife", "PE", D, "c4.csv", day(30)), (3, "Caio", "M", D, "X", "Y", D, "c4.csv", day(30))]
+    batches = [*CUSTOMERS, extra]
+    for rows in batches:
+        merge_customer_history(spark, table, spark.createDataFrame(rows, CUSTOMER_SCHEMA))
+    merge_customer_history(spark, table, spark.createDataFrame(extra, CUSTOMER_SCHEMA))
+    everything = spark.createDataFrame([r for b in batches for r in b], CUSTOMER_SCHEMA)
+    expected = customer_history(RawTables(everything, None, None))
+    assert same(read_history(spark, table), expected)
+    assert read_history(spark, table).where("customer_id = 1").count() == 3
