@@ -81,6 +81,38 @@ def _known_customers(customers: DataFrame) -> DataFrame:
     return customers.select(F.col("customer_id").alias("_known_customer"))
 
 
+def _sale_columns(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("product").isNotNull()).select(
+        F.col("sale_id").cast("bigint").alias("sale_id"),
+        F.col("customer_id").cast("bigint").alias("customer_id"),
+        F.col("sale_date"),
+        F.trim("product").alias("product"),
+        F.col("quantity"),
+        F.col("amount"),
+    )
+
+
+def _support_columns(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("issue_type").isNotNull()).select(
+        F.col("ticket_id").cast("bigint").alias("ticket_id"),
+        F.col("customer_id").cast("bigint").alias("customer_id"),
+        F.trim("channel").alias("channel"),
+        F.trim("issue_type").alias("issue_type"),
+        F.col("resolution_minutes"),
+        F.col("satisfaction"),
+    )
+
+
+def sales_of_any_customer(raw: RawTables) -> DataFrame:
+    """Clean sales before the customer check: join to clean customers to finish them."""
+    return _sale_columns(latest_valid_sales(raw))
+
+
+def support_of_any_customer(raw: RawTables) -> DataFrame:
+    """Clean interactions before the customer check: join to clean customers to finish them."""
+    return _support_columns(latest_valid_tickets(raw))
+
+
 def clean_sales(raw: RawTables, customers: DataFrame | None = None) -> DataFrame:
     """Latest valid sales of clean customers with a product, product trimmed.
 
@@ -91,18 +123,7 @@ def clean_sales(raw: RawTables, customers: DataFrame | None = None) -> DataFrame
     customers = clean_customers(raw) if customers is None else customers
     known = _known_customers(customers)
     latest = latest_valid_sales(raw)
-    return (
-        latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi")
-        .where(F.col("product").isNotNull())
-        .select(
-            F.col("sale_id").cast("bigint").alias("sale_id"),
-            F.col("customer_id").cast("bigint").alias("customer_id"),
-            F.col("sale_date"),
-            F.trim("product").alias("product"),
-            F.col("quantity"),
-            F.col("amount"),
-        )
-    )
+    return _sale_columns(latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi"))
 
 
 def clean_support(raw: RawTables, customers: DataFrame | None = None) -> DataFrame:
@@ -110,18 +131,7 @@ def clean_support(raw: RawTables, customers: DataFrame | None = None) -> DataFra
     customers = clean_customers(raw) if customers is None else customers
     known = _known_customers(customers)
     latest = latest_valid_tickets(raw)
-    return (
-        latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi")
-        .where(F.col("issue_type").isNotNull())
-        .select(
-            F.col("ticket_id").cast("bigint").alias("ticket_id"),
-            F.col("customer_id").cast("bigint").alias("customer_id"),
-            F.trim("channel").alias("channel"),
-            F.trim("issue_type").alias("issue_type"),
-            F.col("resolution_minutes"),
-            F.col("satisfaction"),
-        )
-    )
+    return _support_columns(latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi"))
 
 
 def orphan_sales(raw: RawTables, customers: DataFrame | None = None) -> DataFrame:

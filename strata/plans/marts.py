@@ -19,11 +19,26 @@ from strata.storage import materialize
 
 @dataclass(frozen=True)
 class CleanTables:
-    """The three clean tables every mart is built from."""
+    """The three clean tables every mart is built from.
+
+    ``sales_of_any_customer`` and ``support_of_any_customer`` optionally hold
+    the same rows before the customer check. Summaries that are joined to the
+    customers anyway use them: each fact is reduced per customer (map-side)
+    before it meets the customer table, instead of shuffling every raw fact row
+    to check its customer first. They equal ``sales``/``support`` when absent.
+    """
 
     customers: DataFrame
     sales: DataFrame
     support: DataFrame
+    sales_of_any_customer: DataFrame | None = None
+    support_of_any_customer: DataFrame | None = None
+
+    def sales_to_summarise(self) -> DataFrame:
+        return self.sales if self.sales_of_any_customer is None else self.sales_of_any_customer
+
+    def support_to_summarise(self) -> DataFrame:
+        return self.support if self.support_of_any_customer is None else self.support_of_any_customer
 
 
 def customer_dim(clean: CleanTables) -> DataFrame:
@@ -87,8 +102,12 @@ def monthly_product_sales(clean: CleanTables) -> DataFrame:
 
 
 def sales_per_customer(clean: CleanTables) -> DataFrame:
-    """Sale count, exact revenue and mean amount per customer (map-side combined)."""
-    return clean.sales.groupBy("customer_id").agg(
+    """Sale count, exact revenue and mean amount per customer (map-side combined).
+
+    Join the result to clean customers: rows of other customers are only
+    dropped there.
+    """
+    return clean.sales_to_summarise().groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sale_count"),
         F.sum("amount").alias("revenue"),
         F.avg("amount").alias("avg_amount"),
@@ -96,7 +115,8 @@ def sales_per_customer(clean: CleanTables) -> DataFrame:
 
 
 def support_per_customer(clean: CleanTables) -> DataFrame:
-    return clean.support.groupBy("customer_id").agg(
+    """Interaction count and means per customer; join the result to clean customers."""
+    return clean.support_to_summarise().groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("ticket_count"),
         F.avg("resolution_minutes").alias("avg_resolution_minutes"),
         F.avg("satisfaction").alias("avg_satisfaction"),
@@ -167,7 +187,7 @@ def customer_360(clean: CleanTables) -> DataFrame:
 
 def customers_without_sales(clean: CleanTables) -> DataFrame:
     """Clean customers with no clean sale: those missing from the revenue ranking."""
-    buyers = clean.sales.select("customer_id")
+    buyers = clean.sales_to_summarise().select("customer_id")
     return clean.customers.join(buyers, "customer_id", "left_anti").select(
         "customer_id", "name", "state", "signup_date"
     )
@@ -175,7 +195,7 @@ def customers_without_sales(clean: CleanTables) -> DataFrame:
 
 def state_revenue_summary(clean: CleanTables) -> DataFrame:
     """Buying customers, sales and exact revenue per customer state (NULL its own group)."""
-    per_customer = clean.sales.groupBy("customer_id").agg(
+    per_customer = clean.sales_to_summarise().groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("sale_count"), F.sum("amount").alias("revenue")
     )
     return (

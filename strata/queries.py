@@ -40,6 +40,8 @@ def clean_tables(raw: RawTables) -> CleanTables:
         customers=customers,
         sales=cleaning.clean_sales(raw, customers),
         support=cleaning.clean_support(raw, customers),
+        sales_of_any_customer=cleaning.sales_of_any_customer(raw),
+        support_of_any_customer=cleaning.support_of_any_customer(raw),
     )
 
 
