@@ -96,6 +96,14 @@ def _run_time() -> Column:
     return F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
 
 
+def write_quarantines(raw: RawTables, wh: Warehouse) -> dict[str, str]:
+    """Write invalid raw customer and sale rows, with their reasons, to their own clean-layer tables."""
+    return {
+        "customer_quarantine": replace_table(cleaning.customer_quarantine(raw), wh, "clean", "customer_quarantine"),
+        "sales_quarantine": replace_table(cleaning.sales_quarantine(raw), wh, "clean", "sales_quarantine"),
+    }
+
+
 class OrphanCheckError(RuntimeError):
     """A clean-layer fact row refers to a key missing from its dimension."""
 
@@ -108,6 +116,7 @@ def build_clean_layer(raw: RawTables, wh: Warehouse, *, fail_on_orphans: bool =
     """
     spark = raw.sales.sparkSession
     clean = save_clean_inputs(raw, wh)
+    write_quarantines(raw, wh)
     at = _run_time()
 
     def t(name: str) -> DataFrame:

@@ -88,13 +88,15 @@ def orphan_tickets_detail(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw sale rows failing validation, with the first rule broken."""
-    return cleaning.sales_quarantine(raw_tables(spark, folder))
+    """Raw sale rows failing validation, with the first rule broken, written to their own table."""
+    wh = fresh_warehouse(spark, "quarantine")
+    return spark.table(publish.write_quarantines(raw_tables(spark, folder), wh)["sales_quarantine"])
 
 
 def customer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw customer rows failing validation, with the first rule broken."""
-    return cleaning.customer_quarantine(raw_tables(spark, folder))
+    """Raw customer rows failing validation, with the first rule broken, written to their own table."""
+    wh = fresh_warehouse(spark, "quarantine")
+    return spark.table(publish.write_quarantines(raw_tables(spark, folder), wh)["customer_quarantine"])
 
 
 # Clean-layer display tables --------------------------------------------------
