@@ -175,3 +175,58 @@ def rank_desc(
         ranked = F.broadcast(ranked)
     joined = df.join(ranked, df[measure] == ranked["_measure"], "left").drop("_measure")
     return joined.withColumn(rank_col, F.coalesce(F.col(rank_col), F.lit(rows + 1).cast("int")))
+
+
+# Largest number of rows one key may hold for a per-key window to number them.
+PER_KEY_WINDOW_LIMIT = 1_000_000
+
+
+def number_within_key(
+    df: DataFrame,
+    key: str,
+    order_cols: list[str],
+    number_col: str,
+    *,
+    per_key_limit: int = PER_KEY_WINDOW_LIMIT,
+    single_task_limit: int = SINGLE_TASK_LIMIT,
+    values_per_bucket: int = VALUES_PER_BUCKET,
+) -> DataFrame:
+    """Number the rows of each key 1..n in ascending ``order_cols`` (NULLs first).
+
+    Rows must be distinct on ``(key, *order_cols)``. Adds ``number_col`` and
+    ``<number_col>_count`` (rows of the key). When no key holds more than
+    ``per_key_limit`` rows a window per key does it. Otherwise the position
+    of every row in the global order of ``(key, *order_cols)`` comes from the
+    bucketed prefix sum, minus the rows of all smaller keys, so a key holding a
+    large share of the rows is numbered by many tasks.
+    """
+    rows = materialize(df)
+    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias(f"{number_col}_count"))
+    largest = sizes.agg(F.max(f"{number_col}_count")).first()[0] or 0
+    if largest <= per_key_limit:
+        w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+        return rows.withColumn(number_col, F.row_number().over(w)).join(sizes, key)
+    rows = rows.withColumn("_one", F.lit(1))
+    n = rows.count()
+    positioned = _weight_before(
+        rows,
+        [key, *order_cols],
+        "_one",
+        n,
+        single_task_limit=single_task_limit,
+        values_per_bucket=values_per_bucket,
+    ).drop("_one")
+    keys = materialize(sizes)
+    starts = _weight_before(
+        keys,
+        [key],
+        f"{number_col}_count",
+        keys.count(),
+        single_task_limit=single_task_limit,
+        values_per_bucket=values_per_bucket,
+    ).withColumnRenamed("_before", "_key_start")
+    return (
+        positioned.join(starts, key)
+        .withColumn(number_col, (F.col("_before") - F.col("_key_start") + 1).cast("int"))
+        .drop("_before", "_key_start")
+    )

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import utc_date
-from strata.operators.dedup import distinct_versions, latest_per_key, load_order
+from strata.operators.dedup import distinct_versions, latest_per_key, load_order, load_order_columns
+from strata.operators.numbering import number_within_key
 from strata.plans.cleaning import customer_is_valid, sale_is_valid
 from strata.sources.tables import RawTables
 
@@ -111,13 +112,14 @@ def latest_sale_per_key(raw: RawTables) -> DataFrame:
 
 
 def sale_version_history(raw: RawTables) -> DataFrame:
-    """Every distinct raw version of each sale numbered in load order, the last marked latest."""
+    """Every distinct raw version of each sale numbered in load order, the last marked latest.
+
+    Versions are numbered per sale by ``number_within_key``, which spreads a
+    sale with very many versions over many tasks.
+    """
     versions = distinct_versions(raw.sales, "sale_id").drop("copies")
-    arrival = Window.partitionBy("sale_id").orderBy(*load_order(versions, "sale_id", latest_first=False))
-    per_key = Window.partitionBy("sale_id")
-    numbered = versions.withColumn("version", F.row_number().over(arrival)).withColumn(
-        "_versions", F.count(F.lit(1)).over(per_key)
-    )
+    numbered = number_within_key(versions, "sale_id", load_order_columns(versions, "sale_id"), "version")
+    numbered = numbered.withColumnRenamed("version_count", "_versions")
     return numbered.select(
         F.col("sale_id").cast("bigint").alias("sale_id"),
         "version",
@@ -139,16 +141,17 @@ HISTORY_ATTRIBUTES = ("name", "sex", "birth_date", "city", "state", "signup_date
 def customer_history(raw: RawTables) -> DataFrame:
     """Slowly changing history (type 2) of each customer's cleaned attributes.
 
-    Valid raw rows, verbatim repeats collapsed, are taken in arrival order; a new
-    version starts whenever the trimmed attributes differ from the previous row
-    (NULL equals NULL). ``valid_to`` is the next version's ``valid_from``; the
-    last version is current and equals the customer's clean record.
+    Valid raw rows, verbatim repeats collapsed, are numbered in arrival order
+    per customer (``number_within_key``); a new version starts whenever the
+    trimmed attributes differ from the previous row (NULL equals NULL).
+    ``valid_to`` is the next version's ``valid_from``; the last version is
+    current and equals the customer's clean record. Neighbouring rows are
+    matched by joins on (customer, number), which are unique pairs, so a
+    customer with very many rows is not handled by a single task.
     """
     valid = distinct_versions(raw.customers.where(customer_is_valid()), "customer_id").drop("copies")
-    arrival = Window.partitionBy("customer_id").orderBy(
-        *load_order(valid, "customer_id", latest_first=False)
-    )
-    trimmed = valid.select(
+    numbered = number_within_key(valid, "customer_id", load_order_columns(valid, "customer_id"), "_arrival")
+    trimmed = numbered.select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
         F.trim("name").alias("name"),
         F.trim("sex").alias("sex"),
@@ -157,20 +160,31 @@ def customer_history(raw: RawTables) -> DataFrame:
         F.trim("state").alias("state"),
         "signup_date",
         "ingested_at",
-        F.row_number().over(arrival).alias("_arrival"),
+        "_arrival",
+    )
+    previous = trimmed.select(
+        "customer_id",
+        (F.col("_arrival") + 1).alias("_arrival"),
+        *[F.col(c).alias(f"_previous_{c}") for c in HISTORY_ATTRIBUTES],
     )
-    by_arrival = Window.partitionBy("customer_id").orderBy("_arrival")
     same_as_previous = reduce(
         lambda a, b: a & b,
-        [F.col(c).eqNullSafe(F.lag(c).over(by_arrival)) for c in HISTORY_ATTRIBUTES],
+        [F.col(c).eqNullSafe(F.col(f"_previous_{c}")) for c in HISTORY_ATTRIBUTES],
         F.col("_arrival") > 1,
     )
-    starts = trimmed.withColumn("_same", same_as_previous).where(~F.col("_same"))
-    by_start = Window.partitionBy("customer_id").orderBy("_arrival")
-    return starts.select(
+    starts = (
+        trimmed.join(previous, ["customer_id", "_arrival"], "left")
+        .where(~same_as_previous)
+        .select("customer_id", *HISTORY_ATTRIBUTES, F.col("ingested_at").alias("valid_from"), "_arrival")
+    )
+    versions = number_within_key(starts, "customer_id", ["_arrival"], "_version")
+    following = versions.select(
+        "customer_id", (F.col("_version") - 1).alias("_version"), F.col("valid_from").alias("valid_to")
+    )
+    return versions.join(following, ["customer_id", "_version"], "left").select(
         "customer_id",
         *HISTORY_ATTRIBUTES,
-        F.col("ingested_at").alias("valid_from"),
-        F.lead("ingested_at").over(by_start).alias("valid_to"),
-        F.lead("_arrival").over(by_start).isNull().alias("is_current"),
+        "valid_from",
+        "valid_to",
+        (F.col("_version") == F.col("_version_count")).alias("is_current"),
     )

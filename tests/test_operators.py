@@ -81,3 +81,22 @@ def test_display_and_calendar_functions(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert ts.select(utc_date(F.col("t"))).first()[0] == dt.date(2024, 1, 1)
+
+
+def test_number_within_key_parallel_path_equals_brute_force(spark):
+    from strata.operators.numbering import number_within_key
+
+    rnd = random.Random(11)
+    # One key holds most rows, like a very busy account; values are made up.
+    rows = list({(rnd.choice([7, 7, 7, 7, 1, 2, 3]), rnd.randint(0, 300), rnd.choice(["a", "b", None])) for _ in range(900)})
+    df = spark.createDataFrame(rows, "k int, t int, s string")
+    expected = {}
+    for k in {r[0] for r in rows}:
+        mine = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2] is not None, r[2] or ""))
+        for i, r in enumerate(mine):
+            expected[r] = (i + 1, len(mine))
+    for per_key_limit in (10_000, 5):
+        got = number_within_key(
+            df, "k", ["t", "s"], "n", per_key_limit=per_key_limit, single_task_limit=40, values_per_bucket=50
+        )
+        assert {(r["k"], r["t"], r["s"]): (r["n"], r["n_count"]) for r in got.collect()} == expected
