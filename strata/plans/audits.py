@@ -188,3 +188,27 @@ def customer_history(raw: RawTables) -> DataFrame:
         "valid_to",
         (F.col("_version") == F.col("_version_count")).alias("is_current"),
     )
+
+
+def raw_load_batches(raw: RawTables) -> DataFrame:
+    """Per raw table and load time: rows, source files, distinct keys and rows without a key.
+
+    One row per load batch, to spot a batch that loaded nothing new, loaded a
+    file twice or brought many keyless rows. Distinct counts are exact
+    (rewritten by Spark into a two-level aggregation, combined per task).
+    """
+    tables = _raw_by_label(raw)
+    parts = []
+    for label, key in RAW_KEYS:
+        parts.append(
+            tables[label]
+            .groupBy("ingested_at")
+            .agg(
+                F.count(F.lit(1)).alias("rows"),
+                F.countDistinct("source_file").alias("files"),
+                F.countDistinct(key).alias("distinct_keys"),
+                F.count(F.when(F.col(key).isNull(), True)).alias("rows_without_key"),
+            )
+            .select(F.lit(label).alias("table_name"), "*")
+        )
+    return reduce(DataFrame.unionByName, parts)

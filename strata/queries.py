@@ -315,6 +315,11 @@ def sale_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return audits.sale_version_history(raw_tables(spark, folder))
 
 
+def raw_load_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Per raw table and load batch: rows, files, distinct keys and keyless rows."""
+    return audits.raw_load_batches(raw_tables(spark, folder))
+
+
 def customer_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
     return audits.customer_history(raw_tables(spark, folder))
 
