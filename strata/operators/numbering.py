@@ -181,12 +181,19 @@ def rank_desc(
 PER_KEY_WINDOW_LIMIT = 1_000_000
 
 
+def largest_key_size(df: DataFrame, key: str) -> int:
+    """Rows of the most frequent key (one aggregation, combined per task)."""
+    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return sizes.agg(F.max("_rows")).first()[0] or 0
+
+
 def number_within_key(
     df: DataFrame,
     key: str,
     order_cols: list[str],
     number_col: str,
     *,
+    largest: int | None = None,
     per_key_limit: int = PER_KEY_WINDOW_LIMIT,
     single_task_limit: int = SINGLE_TASK_LIMIT,
     values_per_bucket: int = VALUES_PER_BUCKET,
@@ -195,32 +202,34 @@ def number_within_key(
 
     Rows must be distinct on ``(key, *order_cols)``. Adds ``number_col`` and
     ``<number_col>_count`` (rows of the key). When no key holds more than
-    ``per_key_limit`` rows a window per key does it. Otherwise the position
-    of every row in the global order of ``(key, *order_cols)`` comes from the
-    bucketed prefix sum, minus the rows of all smaller keys, so a key holding a
-    large share of the rows is numbered by many tasks.
+    ``per_key_limit`` rows (``largest``, measured when not given) a window per
+    key does it. Otherwise the position of every row in the global order of
+    ``(key, *order_cols)`` comes from the bucketed prefix sum, minus the rows
+    of all smaller keys, so a key holding a large share of the rows is
+    numbered by many tasks.
     """
-    rows = materialize(df)
-    sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias(f"{number_col}_count"))
-    largest = sizes.agg(F.max(f"{number_col}_count")).first()[0] or 0
+    count_col = f"{number_col}_count"
+    if largest is None:
+        largest = largest_key_size(df, key)
     if largest <= per_key_limit:
         w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-        return rows.withColumn(number_col, F.row_number().over(w)).join(sizes, key)
-    rows = rows.withColumn("_one", F.lit(1))
-    n = rows.count()
+        return df.withColumn(number_col, F.row_number().over(w)).withColumn(
+            count_col, F.count(F.lit(1)).over(Window.partitionBy(key))
+        )
+    rows = materialize(df.withColumn("_one", F.lit(1)))
     positioned = _weight_before(
         rows,
         [key, *order_cols],
         "_one",
-        n,
+        rows.count(),
         single_task_limit=single_task_limit,
         values_per_bucket=values_per_bucket,
     ).drop("_one")
-    keys = materialize(sizes)
+    keys = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias(count_col)))
     starts = _weight_before(
         keys,
         [key],
-        f"{number_col}_count",
+        count_col,
         keys.count(),
         single_task_limit=single_task_limit,
         values_per_bucket=values_per_bucket,

@@ -100,3 +100,14 @@ def test_number_within_key_parallel_path_equals_brute_force(spark):
             df, "k", ["t", "s"], "n", per_key_limit=per_key_limit, single_task_limit=40, values_per_bucket=50
         )
         assert {(r["k"], r["t"], r["s"]): (r["n"], r["n_count"]) for r in got.collect()} == expected
+
+
+def test_customer_history_large_key_path_equals_window_path(spark, odd):
+    from strata.plans.audits import customer_history
+    from strata.sources.tables import read_raw_tables
+    from tests.compare import normalized
+
+    raw = read_raw_tables(spark, odd)
+    small = customer_history(raw)
+    large = customer_history(raw, per_key_limit=1)
+    assert normalized(small.collect()) == normalized(large.collect())
