@@ -10,7 +10,7 @@ compare by Unicode code point (Spark compares UTF-8 bytes, which is the same).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LOAD_TIME = "ingested_at"
@@ -38,20 +38,18 @@ def load_order(df: DataFrame, key: str, *, latest_first: bool = True) -> list[Co
 def latest_per_key(df: DataFrame, key: str) -> DataFrame:
     """Each key's latest row, whole; rows with a NULL key are dropped.
 
-    The latest row is the greatest ``struct`` of the load-order columns: Spark
-    orders structs field by field with NULL lowest, which is exactly "each
-    descending, NULLs last". Planned as a partial ``max`` before the shuffle on
-    the key and a final ``max`` after it, so every map task forwards at most one
-    row per key and a key holding a large share of the rows does not overload
-    the task that receives it. Only the key is sorted, not the whole order.
+    Planned as ``row_number() = 1`` so Spark inserts a partial
+    ``WindowGroupLimit`` before the shuffle on the key: every map task forwards
+    at most one row per key, so a key holding a large share of the rows does
+    not overload the task that receives it.
     """
-    order = load_order_columns(df, key)
-    latest = (
+    w = Window.partitionBy(key).orderBy(*load_order(df, key))
+    return (
         df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(F.struct(*[F.col(c) for c in order])).alias("_latest"))
+        .withColumn("_latest_rank", F.row_number().over(w))
+        .where(F.col("_latest_rank") == 1)
+        .drop("_latest_rank")
     )
-    return latest.select(*[F.col(key) if c == key else F.col("_latest")[c].alias(c) for c in df.columns])
 
 
 def distinct_versions(df: DataFrame, key: str) -> DataFrame:

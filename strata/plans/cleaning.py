@@ -77,6 +77,15 @@ def clean_customers(raw: RawTables) -> DataFrame:
     )
 
 
+def clean_customer_ids(raw: RawTables) -> DataFrame:
+    """Ids of the clean customers: a customer is clean exactly when it has a valid row.
+
+    A distinct over valid rows (combined per task) gives them without picking
+    each customer's latest record.
+    """
+    return raw.customers.where(customer_is_valid()).select(F.col("customer_id").cast("bigint").alias("customer_id")).distinct()
+
+
 def _known_customers(customers: DataFrame) -> DataFrame:
     return customers.select(F.col("customer_id").alias("_known_customer"))
 
@@ -120,24 +129,21 @@ def clean_sales(raw: RawTables, customers: DataFrame | None = None) -> DataFrame
     so it only filters. Spark picks broadcast or shuffle by measured size, and
     adaptive execution splits the partition of a very large buyer.
     """
-    customers = clean_customers(raw) if customers is None else customers
-    known = _known_customers(customers)
+    known = _known_customers(clean_customer_ids(raw) if customers is None else customers)
     latest = latest_valid_sales(raw)
     return _sale_columns(latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi"))
 
 
 def clean_support(raw: RawTables, customers: DataFrame | None = None) -> DataFrame:
     """Latest interactions of clean customers with an issue type, text trimmed."""
-    customers = clean_customers(raw) if customers is None else customers
-    known = _known_customers(customers)
+    known = _known_customers(clean_customer_ids(raw) if customers is None else customers)
     latest = latest_valid_tickets(raw)
     return _support_columns(latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi"))
 
 
 def orphan_sales(raw: RawTables, customers: DataFrame | None = None) -> DataFrame:
     """Latest valid sales whose customer has no clean record (removed by the customer check)."""
-    customers = clean_customers(raw) if customers is None else customers
-    known = _known_customers(customers)
+    known = _known_customers(clean_customer_ids(raw) if customers is None else customers)
     latest = latest_valid_sales(raw)
     return latest.join(known, latest["customer_id"] == known["_known_customer"], "left_anti").select(
         F.col("sale_id").cast("bigint").alias("sale_id"),
@@ -151,8 +157,7 @@ def orphan_sales(raw: RawTables, customers: DataFrame | None = None) -> DataFram
 
 def orphan_tickets(raw: RawTables, customers: DataFrame | None = None) -> DataFrame:
     """Latest valid interactions whose customer has no clean record; issue text untrimmed."""
-    customers = clean_customers(raw) if customers is None else customers
-    known = _known_customers(customers)
+    known = _known_customers(clean_customer_ids(raw) if customers is None else customers)
     latest = latest_valid_tickets(raw)
     return latest.join(known, latest["customer_id"] == known["_known_customer"], "left_anti").select(
         F.col("ticket_id").cast("bigint").alias("ticket_id"),

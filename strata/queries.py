@@ -35,11 +35,10 @@ def raw_tables(spark: SparkSession, folder: str) -> RawTables:
 
 def clean_tables(raw: RawTables) -> CleanTables:
     """The three clean tables, sharing one clean-customer plan."""
-    customers = cleaning.clean_customers(raw)
     return CleanTables(
-        customers=customers,
-        sales=cleaning.clean_sales(raw, customers),
-        support=cleaning.clean_support(raw, customers),
+        customers=cleaning.clean_customers(raw),
+        sales=cleaning.clean_sales(raw),
+        support=cleaning.clean_support(raw),
         sales_of_any_customer=cleaning.sales_of_any_customer(raw),
         support_of_any_customer=cleaning.support_of_any_customer(raw),
     )

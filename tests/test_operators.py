@@ -62,10 +62,10 @@ def test_latest_per_key_ignores_row_order_and_partitioning(spark):
     assert winners == {((1, "a"), (2, "x"))}
 
 
-def test_latest_per_key_combines_before_the_shuffle(spark):
+def test_latest_per_key_limits_each_key_before_the_shuffle(spark):
     df = spark.createDataFrame([(1, "a", "f", dt.datetime(2024, 1, 1))], "k int, v string, source_file string, ingested_at timestamp")
     plan = latest_per_key(df, "k")._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max" in plan and "PythonUDF" not in plan
+    assert "WindowGroupLimit" in plan and "PythonUDF" not in plan
 
 
 def test_display_and_calendar_functions(spark):
