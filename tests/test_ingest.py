@@ -121,6 +121,7 @@ def test_checkpoint_without_table_is_refused(loader):
 
 
 def test_reordered_header_fails_instead_of_swapping_values(loader):
+    # A file with swapped header columns, made up for the test.
     write_csv(
         loader.landing,
         {"sales_9.csv": "customer_id,sale_id,sale_date,product,quantity,amount\n1,10,2024-01-01,Mouse,1,1.00\n"},
@@ -130,6 +131,7 @@ def test_reordered_header_fails_instead_of_swapping_values(loader):
 
 
 def test_lenient_typing_and_quoted_empty_text(loader):
+    # Deliberately malformed values, made up for the test.
     write_csv(
         loader.landing,
         {
@@ -164,6 +166,7 @@ def test_lenient_typing_and_quoted_empty_text(loader):
 
 
 def test_strict_typing_fails_and_appends_nothing(loader):
+    # A deliberately malformed id, made up for the test.
     write_csv(loader.landing, {"sales_1.csv": sales_file("abc,1,2024-01-01,Mouse,1,1.50")})
     with pytest.raises(StreamingQueryException, match="abc"):
         loader.load([SALES], strict=True)

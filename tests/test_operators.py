@@ -16,6 +16,7 @@ from strata.operators.numbering import dense_number, rank_desc
 
 def test_dense_number_parallel_path_equals_brute_force(spark):
     rnd = random.Random(3)
+    # Random city and state strings, made up for the test, with NULLs and accents.
     words = [("".join(rnd.choice("abcxyzÁé ") for _ in range(rnd.randint(0, 6))), rnd.choice(["SP", "RJ", None])) for _ in range(600)]
     df = spark.createDataFrame(words, "city string, state string")
     expected = {v: i + 1 for i, v in enumerate(sorted(set(words), key=lambda t: (t[0].encode(), (t[1] is not None, t[1] or ""))))}
@@ -26,6 +27,7 @@ def test_dense_number_parallel_path_equals_brute_force(spark):
 
 def test_rank_desc_parallel_path_equals_brute_force(spark):
     rnd = random.Random(5)
+    # Random revenues with many ties and NULLs, made up for the test.
     values = [Decimal(rnd.choice([5, 7, 7, 7, 100, 3, 3])) + Decimal(rnd.randint(0, 3)) for _ in range(400)]
     values += [None, None]
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id int, revenue decimal(20,2)")
