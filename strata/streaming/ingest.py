@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.feeds import Feed
-from strata.sources.landing import _hadoop_fs, read_feed_stream, type_feed
+from strata.sources.landing import _hadoop_fs, load_or_discover_schema, read_feed_stream, type_feed
 
 
 # Settings for streams over many small files. A file open is counted as a
@@ -107,9 +107,11 @@ def _stream(
     strict: bool,
     max_files_per_trigger: int | None,
     arrival_time_as_load_time: bool = False,
+    schema_path: str | None = None,
 ) -> None:
+    schema = load_or_discover_schema(spark, landing_dir, feed, schema_path) if schema_path else None
     lines = read_feed_stream(
-        spark, landing_dir, feed, by_prefix=by_prefix, max_files_per_trigger=max_files_per_trigger
+        spark, landing_dir, feed, by_prefix=by_prefix, schema=schema, max_files_per_trigger=max_files_per_trigger
     )
     previous = {k: spark.conf.get(k, None) for k in SMALL_FILE_SETTINGS}
     for key, value in SMALL_FILE_SETTINGS.items():
@@ -149,8 +151,14 @@ def load_feed(
     max_files_per_trigger: int | None = None,
     comment: str | None = None,
     arrival_time_as_load_time: bool = False,
+    schema_path: str | None = None,
 ) -> LoadReport:
-    """Append the feed's unseen landing files to its raw table (see module doc for modes)."""
+    """Append the feed's unseen landing files to its raw table (see module doc for modes).
+
+    With ``schema_path`` the column names are taken from the feed's CSV header
+    on the first run and kept there for later runs; columns are then picked by
+    name, and a file whose header differs from the kept one fails the load.
+    """
     has_table, has_checkpoint, generation = feed_state(spark, target)
     if load_once and has_table:
         return LoadReport(target.table, True, spark.table(target.table).count(), generation)
@@ -165,6 +173,7 @@ def load_feed(
         strict=strict,
         max_files_per_trigger=max_files_per_trigger,
         arrival_time_as_load_time=arrival_time_as_load_time,
+        schema_path=schema_path,
     )
     if comment is not None:
         spark.sql(f"COMMENT ON TABLE {target.table} IS '{_quote(comment)}'")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -151,7 +152,6 @@ def test_lenient_typing_and_quoted_empty_text(loader):
         key=repr,
     )
     import datetime as dt
-    from decimal import Decimal
 
     assert sorted(got, key=repr) == sorted(
         [
@@ -172,3 +172,17 @@ def test_strict_typing_fails_and_appends_nothing(loader):
         loader.load([SALES], strict=True)
     table = loader.target(SALES).table
     assert not loader.spark.catalog.tableExists(table) or loader.spark.table(table).count() == 0
+
+
+def test_kept_header_schema_is_used_by_name(loader):
+    # A feed whose columns arrive in another order than the feed definition, made up for the test.
+    reordered = "amount,sale_id,customer_id,sale_date,product,quantity\n5.00,10,1,2024-01-01,Mouse,1\n"
+    write_csv(loader.landing, {"sales_1.csv": reordered})
+    schema_path = f"{loader.root}/sales-schema.json"
+    ingest.load_feed(loader.spark, loader.landing, SALES, loader.target(SALES), schema_path=schema_path)
+    row = loader.spark.table(loader.target(SALES).table).first()
+    assert (row["sale_id"], row["amount"], row["product"]) == (10, Decimal("5.00"), "Mouse")
+    assert os.path.exists(schema_path)
+    write_csv(loader.landing, {"sales_2.csv": reordered.replace("5.00,10", "6.00,11")})
+    ingest.load_feed(loader.spark, loader.landing, SALES, loader.target(SALES), schema_path=schema_path)
+    assert count(loader) == 2
