@@ -51,7 +51,7 @@ class BucketedTable:
             return False
         return any(s.getPath().getName().startswith(f"{BUCKET}=") for s in fs.listStatus(path))
 
-    def read(self, spark: SparkSession, schema: str | None = None) -> DataFrame | None:
+    def read(self, spark: SparkSession) -> DataFrame | None:
         if not self.exists(spark):
             return None
         return spark.read.parquet(self.path)
