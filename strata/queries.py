@@ -8,6 +8,8 @@ and returns a DataFrame. Nothing is collected; callers decide how to act.
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.feeds import FEEDS
@@ -26,7 +28,7 @@ from strata.sources.tables import (
     read_parquet_table,
     read_raw_tables,
 )
-from strata.storage import new_work_area
+from strata.storage import materialize, new_work_area
 
 
 def raw_tables(spark: SparkSession, folder: str) -> RawTables:
@@ -226,12 +228,17 @@ def state_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
+    clean = _with_saved_sales(_clean(spark, folder))
     return marts.revenue_by_weekday(marts.sales_fact(clean), marts.date_dim(clean))
 
 
+def _with_saved_sales(clean: CleanTables) -> CleanTables:
+    """Checkpoint the clean sales once when a query derives several star-schema tables from them."""
+    return dataclasses.replace(clean, sales=materialize(clean.sales), sales_of_any_customer=None)
+
+
 def quarterly_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
+    clean = _with_saved_sales(_clean(spark, folder))
     products = marts.product_dim(clean)
     return marts.quarterly_product_revenue(
         marts.sales_fact(clean, products), marts.date_dim(clean), products
