@@ -26,9 +26,9 @@ from strata.storage import materialize
 BANDS, BAND_SIZE = 32, 5
 COORDINATES = BANDS * BAND_SIZE
 UNIVERSE_BITS = 22
-BLOCK_ROWS = 4096
-#: Five standard deviations of a signature's estimate below the similarity asked for.
-ESTIMATE_MARGIN = 5 * 0.5 / COORDINATES**0.5
+BLOCK_ROWS = 1024
+#: Four standard deviations of a signature's estimate: pairs as similar as asked for are hardly ever below.
+ESTIMATE_MARGIN = 4 * (0.75 * 0.25 / COORDINATES) ** 0.5
 
 SKETCH = "doc_id long, n_shingles long, set_key long, signature binary"
 
@@ -73,7 +73,15 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": [shingle_hashes(t).tobytes() for t in batch["text"]]})
+        sets = [shingle_hashes(text) for text in batch["text"]]
+        yield pd.DataFrame(
+            {
+                "doc_id": batch["doc_id"],
+                "shingles": [s.tobytes() for s in sets],
+                "short_set": [np.unique((s >> np.uint64(32)).astype(np.uint32)).tobytes() for s in sets],
+                "signature": [signature(s).tobytes() for s in sets],
+            }
+        )
 
 
 def _confirm(percent: int):
@@ -90,26 +98,38 @@ def _confirm(percent: int):
     return keep
 
 
-def _alike_in_block(least: float, step: int = 256):
-    """Pairs of a bucket that different components hold and whose signatures agree on ``least`` or more."""
+def _links_across(percent: int, step: int = 256):
+    """Links between the components that meet in a bucket, enough of them to join all that are linked.
+
+    Pairs are taken in order of their signatures' agreement, as long as it is
+    near ``percent`` % or above, and checked on their sets of 32-bit hashes.
+    """
+    least = int((percent / 100 - ESTIMATE_MARGIN) * COORDINATES)
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         marks = np.frombuffer(b"".join(rows["signature"]), np.uint16).reshape(len(rows), -1)
-        ids, parts, block = rows["doc_id"].to_numpy(), rows["component"].to_numpy(), rows["block"].to_numpy()
+        sets = [np.frombuffer(data, np.uint32) for data in rows["short_set"]]
+        ids, block = rows["doc_id"].to_numpy(), rows["block"].to_numpy()
+        parts = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
         left = np.flatnonzero(block == rows["low_block"].iloc[0])
         right = np.flatnonzero(block == rows["high_block"].iloc[0])
-        a, b = [], []
+        found = []
         for at in range(0, len(left), step):
             some = left[at : at + step]
             agree = np.zeros((len(some), len(right)), np.int16)
             for k in range(marks.shape[1]):
                 agree += marks[some, k][:, None] == marks[right, k][None, :]
             agree[parts[some][:, None] == parts[right][None, :]] = 0
-            i, j = np.nonzero(agree >= least * marks.shape[1])
-            a.append(ids[some[i]])
-            b.append(ids[right[j]])
-        a, b = np.concatenate(a), np.concatenate(b)
-        return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+            i, j = np.nonzero(agree >= least)
+            for n in np.argsort(-agree[i, j], kind="stable"):
+                a, b = some[i[n]], right[j[n]]
+                if parts[a] == parts[b]:
+                    continue
+                shared, union = jaccard_parts(sets[a], sets[b])
+                if 100 * shared >= percent * union:
+                    found.append((min(ids[a], ids[b]), max(ids[a], ids[b])))
+                    parts[parts == parts[b]] = parts[a]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return search
 
@@ -128,7 +148,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     2. In each bucket of equal bands all members are checked against the
        smallest and the largest doc_id, on their full sets.
     3. Where a bucket still holds several components, all pairs across them are
-       compared by signature, in blocks, and the likely ones on their full sets.
+       compared by signature, in blocks, and the likely ones on their sets, until
+       everything linked there is joined. Only the joining links leave the block.
     """
     sketch = materialize(docs.select("doc_id", "text").mapInPandas(_sketch, SKETCH))
     classes = sketch.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
@@ -151,7 +172,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
     )
     alike = shared.select("doc_id").distinct()
     sets = materialize(
-        docs.select("doc_id", "text").join(alike, "doc_id", "leftsemi").mapInPandas(_sets, "doc_id long, shingles binary")
+        docs.select("doc_id", "text").join(alike, "doc_id", "leftsemi").mapInPandas(_sets, "doc_id long, shingles binary, short_set binary, signature binary")
     )
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -167,18 +188,15 @@ def near_duplicates(docs: DataFrame, percent: int = 75) -> DataFrame:
         .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     )
     mixed = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    open_rows = placed.join(mixed.select("band"), "band", "leftsemi").join(sketch.select("doc_id", "signature"), "doc_id")
     across = (
-        block_pairs(open_rows, ["band"], "doc_id", BLOCK_ROWS)
+        block_pairs(placed.join(mixed.select("band"), "band", "leftsemi"), ["band"], "doc_id", BLOCK_ROWS)
+        .join(sets.select("doc_id", "signature", "short_set"), "doc_id")
         .groupBy("band", "low_block", "high_block")
-        .applyInPandas(_alike_in_block(percent / 100 - ESTIMATE_MARGIN), "a long, b long")
+        .applyInPandas(_links_across(percent), "a long, b long")
         .distinct()
-        .join(hubs, ["a", "b"], "leftanti")
-    )
-    parts = connected_components(links.unionByName(confirmed(across)))
-    in_class = sketch.where("set_key is not null").select("set_key", "doc_id").join(
-        parts.withColumnRenamed("node", "doc_id"), "doc_id"
     )
+    parts = connected_components(links.unionByName(confirmed(across))).withColumnRenamed("node", "doc_id")
+    in_class = sketch.where("set_key is not null").select("set_key", "doc_id").join(parts, "doc_id")
     return (
         sketch.select("doc_id", "n_shingles", "set_key")
         .join(classes.withColumnRenamed("doc_id", "class_id"), "set_key", "left")
