@@ -26,6 +26,8 @@ from strata.llm.blocks import block_pairs
 from strata.llm.rolling import WindowHasher, window_minima
 from strata.storage import materialize
 
+#: Surroundings are ranked in bins of about this many rows; a bin that one string fills is cut into blocks.
+BIN_ROWS = 1024
 BLOCK_ROWS = 4096
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -129,7 +131,9 @@ def repeated_spans(docs: DataFrame, least: int = 400) -> DataFrame:
     text); spans of a document may overlap, and documents without any are absent.
     """
     texts = docs.select("doc_id", "text")
-    anchors = texts.mapInPandas(_anchors(least), "string long, around long, doc_id long, start int, end int")
+    anchors = materialize(
+        texts.mapInPandas(_anchors(least), "string long, around long, doc_id long, start int, end int")
+    )
     shared = anchors.groupBy("string").count().where("count > 1").select("string")
     anchors = materialize(anchors.join(shared, "string", "leftsemi"))
     classes = materialize(
@@ -148,9 +152,10 @@ def repeated_spans(docs: DataFrame, least: int = 400) -> DataFrame:
         _surroundings, "string long, doc_id long, start int, data binary"
     )
     surroundings = materialize(surroundings.withColumn("place", F.xxhash64("doc_id", "start")))
+    bins = 1 + surroundings.count() // BIN_ROWS
     edges = (
-        block_pairs(surroundings, ["string"], "place", BLOCK_ROWS)
-        .groupBy("string", "low_block", "high_block")
+        block_pairs(surroundings.withColumn("bin", F.pmod("string", F.lit(bins))), ["bin"], "place", BLOCK_ROWS)
+        .groupBy("bin", "low_block", "high_block")
         .applyInPandas(_repeated_windows(least), "doc_id long, start int, end int")
     )
     return whole.select("doc_id", "start", "end").unionByName(edges)
