@@ -20,8 +20,7 @@ from strata.storage import new_work_area
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier, trained on the folder's labels, rejects."""
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality")
-    model = fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return score_quality(docs, model).where(F.col("score") >= KEEP_SCORE).select(*docs.columns)
 
 

@@ -23,7 +23,7 @@ from strata.storage import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RANK_BUCKETS = 64
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 CLOSING_MARKS = b"!#$%&*,.:;?"
 
 
@@ -56,10 +56,13 @@ class WordTokenizer:
             halves[word] = (stem, word[len(stem) :]) if stem[-1:].isalnum() and stem != word else (word,)
         new = []
         for part in {part for parts in halves.values() for part in parts if part not in known}:
-            if (ids := older.get(part)) is None:
-                new.append(part)
-            else:
+            if (ids := older.get(part)) is not None:
                 known[part] = ids
+            elif part.isalpha():  # plain letters need no normalising or splitting
+                ids = [token.id for token in self._tokenizer.model.tokenize(part.decode())]
+                known[part] = np.array(ids, "<u4").tobytes()
+            else:
+                new.append(part)
         texts = [part.decode("utf-8", "surrogatepass") for part in new]
         for part, found in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             known[part] = np.array(found.ids, "<u4").tobytes()

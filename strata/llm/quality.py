@@ -85,27 +85,37 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 60) -> n
     return np.append(weights[:-1] / spread, weights[-1])
 
 
-def fit_quality(examples: DataFrame, per_class: int = 2000, dictionary_bytes: int = 1 << 18) -> QualityModel:
+def fit_quality(
+    docs: DataFrame, labels: DataFrame, per_class: int = 2000, dictionary_bytes: int = 1 << 18
+) -> QualityModel:
     """Fit the model on a bounded sample of labelled documents.
 
-    ``examples`` has ``doc_id``, ``text`` and ``quality`` (1 good, 0 bad; rows
-    with another label or a null text are not used). Up to ``per_class``
-    documents of each label fill that label's dictionary of ``dictionary_bytes``
-    with an equal share each, taken from inside the text; up to twice as many
-    other documents, whole, fit the curve. A hash of ``doc_id`` chooses them, so
-    the same rows give the same model. Without examples every text scores 0.5.
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality``
+    (1 good, 0 bad; rows with another label or a null text are not used). Up to
+    ``per_class`` documents of each label fill that label's dictionary of
+    ``dictionary_bytes`` with an equal share each, taken from inside the text;
+    up to twice as many others, whole, fit the curve. A hash of ``doc_id``
+    chooses them, so the same rows give the same model. Without examples every
+    text scores 0.5.
     """
-    known = examples.where("quality in (0, 1) and text is not null").select(
-        "doc_id", "text", F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id").alias("draw")
+    known = labels.where("quality in (0, 1)").select(
+        "doc_id", F.col("quality").cast("int").alias("quality"), F.xxhash64("doc_id").alias("draw")
     )
+    half = F.pmod("draw", F.lit(2))
+
+    def sample(rows: DataFrame, most: int) -> DataFrame:
+        """The texts of at most ``most`` of the labelled rows; so few that they can be broadcast."""
+        chosen = rows.orderBy("draw", "doc_id").limit(most)
+        return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
+
     dictionaries = []
     for label in (1, 0):
-        chosen = known.where((F.col("quality") == label) & (F.pmod("draw", F.lit(2)) == 0))
         inside = F.substring("text", (F.length("text") / 3).cast("int") + 1, F.lit(dictionary_bytes // 64))
-        rows = chosen.select("draw", "doc_id", inside.alias("part")).orderBy("draw", "doc_id").limit(per_class).collect()
-        share = max(64, dictionary_bytes // max(1, len(rows)))
-        parts = [row.part.encode("utf-8", "surrogatepass")[:share] for row in rows]
-        dictionaries.append(b"\n".join(parts)[:dictionary_bytes])
+        rows = sample(known.where((F.col("quality") == label) & (half == 0)), per_class)
+        parts = rows.select("doc_id", inside.alias("part")).collect()
+        share = max(64, dictionary_bytes // max(1, len(parts)))
+        pieces = [row.part.encode("utf-8", "surrogatepass")[:share] for row in sorted(parts)]
+        dictionaries.append(b"\n".join(pieces)[:dictionary_bytes])
     size = min(map(len, dictionaries))
     good, bad = (d[:size] for d in dictionaries)
 
@@ -115,13 +125,12 @@ def fit_quality(examples: DataFrame, per_class: int = 2000, dictionary_bytes: in
             pairs = np.array([sizes(t) for t in batch["text"]], float).reshape(-1, 2)
             yield pd.DataFrame({"difference": pairs[:, 0], "density": pairs[:, 1], "quality": batch["quality"]})
 
-    others = known.where(F.pmod("draw", F.lit(2)) == 1).orderBy("draw", "doc_id").limit(2 * per_class)
     fitted = (
-        others.select("text", "quality")
-        .repartition(16)
+        sample(known.where(half == 1), 2 * per_class)
+        .select("text", "quality")
         .mapInPandas(measure, "difference double, density double, quality int")
-        .orderBy("difference", "density", "quality")
         .toPandas()
+        .sort_values(["difference", "density", "quality"])
     )
     if fitted.empty:
         return QualityModel(good, bad, (0.0, 0.0, 0.0))

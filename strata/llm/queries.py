@@ -35,7 +35,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled documents outside the held-out quarter."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
-    model = fit_quality(docs.select("doc_id", "text").join(labels.where(~held_out), "doc_id"))
+    model = fit_quality(docs, labels.where(~held_out))
     return score_quality(docs.select("doc_id", "text"), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEEP_SCORE).cast("int").alias("predicted")
     )
