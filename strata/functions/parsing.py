@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 # Text accepted as INT: optional white space, optional sign, digits, optional white space.
 INT_PATTERN = r"^\s*[+-]?[0-9]+\s*$"
 # Text accepted as DATE: four-digit year, two-digit month and day, nothing else.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Text accepted as money: optional sign, digits, optionally a point and digits.
-MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+MONEY_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 _RULES = {
     "int": (INT_PATTERN, "int"),

@@ -1,241 +1,111 @@
 """Global numbering and ranking that do not funnel everything into one task.
 
-A window with no partition key runs in a single task. That is fine for a small
-dimension but not for ranking every customer of a large business. Both
-operators here first collapse their input to distinct sort values, checkpoint
-that (so its exact size is known and the upstream plan runs once), and then:
-
-* below ``single_task_limit`` distinct values, use one global window;
-* above it, cut the sort order into buckets at sampled values, run the window
-  inside each bucket in parallel, and add the total weight of earlier buckets
-  (a table with one row per bucket, so broadcasting it is bounded).
-
-Equal values always fall into the same bucket, so ties are never split.
+A window with no partition key runs in a single task. Here the rows are range-
+partitioned by their sort columns and saved with their partition's number; a
+window inside each partition then counts what comes first there, and a table
+with one row per partition adds what earlier partitions hold. Equal sort values
+always share a partition, so ties are never split.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.storage import materialize
 
-# Largest number of distinct sort values handled by one global window task.
-SINGLE_TASK_LIMIT = 2_000_000
-# Target number of distinct sort values per bucket on the parallel path.
-VALUES_PER_BUCKET = 1_000_000
-# Sampled values per bucket used to place the cut points.
-SAMPLES_PER_BUCKET = 40
-# Largest ranked table joined back by broadcast; larger ones use a shuffle join.
-BROADCAST_ROWS_LIMIT = 200_000
 
+def _ascending(columns: list[str]) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in columns]
 
-def _bucket_of(key: Column, cuts: list[tuple], types: list) -> Column:
-    """Index of the bucket holding ``key``: the number of cut points <= key."""
-    if not cuts:
-        return F.lit(0)
-    literals = [
-        F.struct(*[F.lit(v).cast(t).alias(f"c{i}") for i, (v, t) in enumerate(zip(cut, types))])
-        for cut in cuts
-    ]
-    return F.size(F.filter(F.array(*literals), lambda c: c <= key))
 
+def _in_ranges(rows: DataFrame, order_cols: list[str]) -> DataFrame:
+    """``rows`` saved in ascending ranges of ``order_cols``; ``_range`` numbers the range of each row."""
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = rows.repartitionByRange(ranges, *_ascending(order_cols))
+    return materialize(placed.withColumn("_range", F.spark_partition_id()))
 
-def _sample_cuts(values: DataFrame, order_cols: list[str], n: int, buckets: int) -> list[tuple]:
-    """Cut points splitting the ascending order of ``values`` into about ``buckets`` parts.
 
-    The sample is bounded by ``buckets * SAMPLES_PER_BUCKET`` rows, so only a
-    small, fixed-size list reaches the driver.
-    """
-    fraction = min(1.0, buckets * SAMPLES_PER_BUCKET / max(n, 1))
-    sample = (
-        values.select(*order_cols)
-        .sample(withReplacement=False, fraction=fraction, seed=17)
-        .orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-        .collect()
-    )
-    if not sample:
-        return []
-    step = len(sample) / buckets
-    cuts = []
-    for i in range(1, buckets):
-        row = sample[min(len(sample) - 1, int(i * step))]
-        cut = tuple(row[c] for c in order_cols)
-        if not cuts or cut != cuts[-1]:
-            cuts.append(cut)
-    return cuts
-
-
-def _weight_before(
-    values: DataFrame,
-    order_cols: list[str],
-    weight: str,
-    n: int,
-    *,
-    single_task_limit: int,
-    values_per_bucket: int,
-) -> DataFrame:
+def _weight_before(ranged: DataFrame, order_cols: list[str], weight: str) -> DataFrame:
     """Add ``_before``: total ``weight`` of rows strictly earlier in ascending order.
 
-    ``values`` must be distinct on ``order_cols``; ``n`` is its exact row count.
+    ``ranged`` comes from ``_in_ranges`` and is distinct on ``order_cols``.
     """
-    order = [F.col(c).asc_nulls_first() for c in order_cols]
-    if n <= single_task_limit:
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return values.withColumn("_before", F.coalesce(F.sum(weight).over(w), F.lit(0)))
-    buckets = max(2, math.ceil(n / values_per_bucket))
-    cuts = _sample_cuts(values, order_cols, n, buckets)
-    key = F.struct(*[F.col(c).alias(f"c{i}") for i, c in enumerate(order_cols)])
-    types = [values.schema[c].dataType for c in order_cols]
-    bucketed = values.withColumn("_bucket", _bucket_of(key, cuts, types))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        bucketed.groupBy("_bucket")
-        .agg(F.sum(weight).alias("_bucket_weight"))
-        .withColumn(
-            "_offset",
-            F.coalesce(
-                F.sum("_bucket_weight").over(
-                    Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            ),
-        )
-        .select("_bucket", "_offset")
+        ranged.groupBy("_range")
+        .agg(F.sum(weight).alias("_held"))
+        .select("_range", F.coalesce(F.sum("_held").over(earlier), F.lit(0)).alias("_offset"))
     )
-    inside = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("_range").orderBy(*_ascending(order_cols)).rowsBetween(Window.unboundedPreceding, -1)
     return (
-        bucketed.withColumn("_inside", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
-        # One row per bucket: the broadcast side is bounded by the bucket count.
-        .join(F.broadcast(offsets), "_bucket")
+        ranged.withColumn("_inside", F.coalesce(F.sum(weight).over(inside), F.lit(0)))
+        # One row per shuffle partition.
+        .join(F.broadcast(offsets), "_range")
         .withColumn("_before", F.col("_offset") + F.col("_inside"))
-        .drop("_bucket", "_offset", "_inside")
+        .drop("_range", "_offset", "_inside")
     )
 
 
-def dense_number(
-    df: DataFrame,
-    order_cols: list[str],
-    id_col: str,
-    *,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-    values_per_bucket: int = VALUES_PER_BUCKET,
-) -> DataFrame:
+def dense_number(df: DataFrame, order_cols: list[str], id_col: str) -> DataFrame:
     """Number the distinct rows of ``df[order_cols]`` 1..N in ascending order.
 
     Returns ``id_col`` (INT) followed by ``order_cols``. NULLs sort first.
     """
-    values = materialize(df.select(*order_cols).distinct().withColumn("_one", F.lit(1)))
-    n = values.count()
-    numbered = _weight_before(
-        values,
-        order_cols,
-        "_one",
-        n,
-        single_task_limit=single_task_limit,
-        values_per_bucket=values_per_bucket,
-    )
+    values = _in_ranges(df.select(*order_cols).distinct().withColumn("_one", F.lit(1)), order_cols)
+    numbered = _weight_before(values, order_cols, "_one")
     return numbered.select((F.col("_before") + 1).cast("int").alias(id_col), *order_cols)
 
 
-def rank_desc(
-    df: DataFrame,
-    measure: str,
-    rank_col: str,
-    *,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-    values_per_bucket: int = VALUES_PER_BUCKET,
-    broadcast_rows_limit: int = BROADCAST_ROWS_LIMIT,
-) -> DataFrame:
+def rank_desc(df: DataFrame, measure: str, rank_col: str) -> DataFrame:
     """Add ``rank_col``: 1 + the number of rows with a strictly greater ``measure``.
 
     Ties share a rank and leave a gap (1, 1, 3), like SQL ``RANK() OVER (ORDER BY
     measure DESC)``; a NULL measure ranks after every value. The rank covers all
     rows at once. ``df`` is read twice, so pass a checkpointed or cheap input.
     """
-    hist = materialize(df.groupBy(measure).agg(F.count(F.lit(1)).alias("_weight")))
-    values = hist.where(F.col(measure).isNotNull())
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.sum("_weight").alias("rows")).first()
-    n, rows = stats["n"], stats["rows"] or 0
-    ordered = _weight_before(
-        values,
-        [measure],
-        "_weight",
-        n,
-        single_task_limit=single_task_limit,
-        values_per_bucket=values_per_bucket,
-    )
+    known = df.where(F.col(measure).isNotNull())
+    values = _in_ranges(known.groupBy(measure).agg(F.count(F.lit(1)).alias("_weight")), [measure])
+    rows = values.agg(F.sum("_weight")).first()[0] or 0
     # Rows strictly greater = all non-NULL rows minus those at or below this value.
-    ranked = ordered.select(
+    ranked = _weight_before(values, [measure], "_weight").select(
         F.col(measure).alias("_measure"),
         (F.lit(rows) - F.col("_before") - F.col("_weight") + 1).cast("int").alias(rank_col),
     )
-    if n <= broadcast_rows_limit:
-        ranked = F.broadcast(ranked)
     joined = df.join(ranked, df[measure] == ranked["_measure"], "left").drop("_measure")
     return joined.withColumn(rank_col, F.coalesce(F.col(rank_col), F.lit(rows + 1).cast("int")))
 
 
-# Largest number of rows one key may hold for a per-key window to number them.
-PER_KEY_WINDOW_LIMIT = 1_000_000
-
-
-def largest_key_size(df: DataFrame, key: str) -> int:
-    """Rows of the most frequent key (one aggregation, combined per task)."""
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return sizes.agg(F.max("_rows")).first()[0] or 0
-
-
-def number_within_key(
-    df: DataFrame,
-    key: str,
-    order_cols: list[str],
-    number_col: str,
-    *,
-    largest: int | None = None,
-    per_key_limit: int = PER_KEY_WINDOW_LIMIT,
-    single_task_limit: int = SINGLE_TASK_LIMIT,
-    values_per_bucket: int = VALUES_PER_BUCKET,
-) -> DataFrame:
+def number_within_key(df: DataFrame, key: str, order_cols: list[str], number_col: str) -> DataFrame:
     """Number the rows of each key 1..n in ascending ``order_cols`` (NULLs first).
 
     Rows must be distinct on ``(key, *order_cols)``. Adds ``number_col`` and
-    ``<number_col>_count`` (rows of the key). When no key holds more than
-    ``per_key_limit`` rows (``largest``, measured when not given) a window per
-    key does it. Otherwise the position of every row in the global order of
-    ``(key, *order_cols)`` comes from the bucketed prefix sum, minus the rows
-    of all smaller keys, so a key holding a large share of the rows is
-    numbered by many tasks.
+    ``<number_col>_count`` (rows of the key). Rows are ranged by key and order,
+    so a key with a large share of the rows is numbered by many tasks; only
+    keys that cross the edge of a range need the rows counted in earlier ones.
     """
     count_col = f"{number_col}_count"
-    if largest is None:
-        largest = largest_key_size(df, key)
-    if largest <= per_key_limit:
-        w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-        return df.withColumn(number_col, F.row_number().over(w)).withColumn(
-            count_col, F.count(F.lit(1)).over(Window.partitionBy(key))
-        )
-    rows = materialize(df.withColumn("_one", F.lit(1)))
-    positioned = _weight_before(
-        rows,
-        [key, *order_cols],
-        "_one",
-        rows.count(),
-        single_task_limit=single_task_limit,
-        values_per_bucket=values_per_bucket,
-    ).drop("_one")
-    keys = materialize(rows.groupBy(key).agg(F.count(F.lit(1)).alias(count_col)))
-    starts = _weight_before(
-        keys,
-        [key],
-        count_col,
-        keys.count(),
-        single_task_limit=single_task_limit,
-        values_per_bucket=values_per_bucket,
-    ).withColumnRenamed("_before", "_key_start")
+    ranged = _in_ranges(df, [key, *order_cols])
+    parts = ranged.groupBy("_range", key).agg(F.count(F.lit(1)).alias("_rows"))
+    edges = parts.groupBy("_range").agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
+    # At most two keys of each range.
+    at_edge = parts.join(F.broadcast(edges), "_range").where((F.col(key) == F.col("_first")) | (F.col(key) == F.col("_last")))
+    of_key = Window.partitionBy(key)
+    earlier = of_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = at_edge.select(
+        "_range",
+        F.col(key).alias("_key"),
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.sum("_rows").over(of_key).alias("_total"),
+    )
+    span = Window.partitionBy("_range", key)
+    numbered = ranged.withColumn("_number", F.row_number().over(span.orderBy(*_ascending(order_cols)))).withColumn(
+        "_rows", F.count(F.lit(1)).over(span)
+    )
+    same = (numbered["_range"] == offsets["_range"]) & (numbered[key] == F.col("_key"))
     return (
-        positioned.join(starts, key)
-        .withColumn(number_col, (F.col("_before") - F.col("_key_start") + 1).cast("int"))
-        .drop("_before", "_key_start")
+        numbered.join(F.broadcast(offsets), same, "left")
+        .withColumn(number_col, (F.col("_number") + F.coalesce("_offset", F.lit(0))).cast("int"))
+        .withColumn(count_col, F.coalesce("_total", "_rows"))
+        .select(*df.columns, number_col, count_col)
     )

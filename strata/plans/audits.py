@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.calendar import utc_date
 from strata.operators.dedup import distinct_versions, latest_per_key, load_order, load_order_columns
-from strata.operators.numbering import PER_KEY_WINDOW_LIMIT, largest_key_size, number_within_key
+from strata.operators.numbering import number_within_key
 from strata.plans.cleaning import customer_is_valid, sale_is_valid
 from strata.sources.tables import RawTables
 
@@ -138,28 +138,19 @@ def sale_version_history(raw: RawTables) -> DataFrame:
 HISTORY_ATTRIBUTES = ("name", "sex", "birth_date", "city", "state", "signup_date")
 
 
-def customer_history(raw: RawTables, *, per_key_limit: int = PER_KEY_WINDOW_LIMIT) -> DataFrame:
+def customer_history(raw: RawTables) -> DataFrame:
     """Slowly changing history (type 2) of each customer's cleaned attributes.
 
     Valid raw rows, verbatim repeats collapsed, are taken in arrival order per
     customer; a new version starts whenever the trimmed attributes differ from
     the previous row (NULL equals NULL). ``valid_to`` is the next version's
     ``valid_from``; the last version is current and equals the customer's clean
-    record. Neighbouring rows come from windows per customer when no customer
-    has more than ``per_key_limit`` rows; otherwise rows are numbered with
-    ``number_within_key`` and matched by joins on (customer, number), unique
-    pairs, so one customer with very many rows is not handled by a single task.
+    record. Rows are numbered with ``number_within_key`` and neighbours matched by
+    joins on (customer, number), unique pairs, so one customer with very many
+    rows is not handled by a single task.
     """
     valid = distinct_versions(raw.customers.where(customer_is_valid()), "customer_id").drop("copies")
-    largest = largest_key_size(valid, "customer_id")
-    numbered = number_within_key(
-        valid,
-        "customer_id",
-        load_order_columns(valid, "customer_id"),
-        "_arrival",
-        largest=largest,
-        per_key_limit=per_key_limit,
-    )
+    numbered = number_within_key(valid, "customer_id", load_order_columns(valid, "customer_id"), "_arrival")
     trimmed = numbered.select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
         F.trim("name").alias("name"),
@@ -171,22 +162,15 @@ def customer_history(raw: RawTables, *, per_key_limit: int = PER_KEY_WINDOW_LIMI
         "ingested_at",
         "_arrival",
     )
-    by_arrival = Window.partitionBy("customer_id").orderBy("_arrival")
-    small = largest <= per_key_limit
-    if small:
-        previous_of = {c: F.lag(c).over(by_arrival) for c in HISTORY_ATTRIBUTES}
-        flagged = trimmed
-    else:
-        previous = trimmed.select(
-            "customer_id",
-            (F.col("_arrival") + 1).alias("_arrival"),
-            *[F.col(c).alias(f"_previous_{c}") for c in HISTORY_ATTRIBUTES],
-        )
-        previous_of = {c: F.col(f"_previous_{c}") for c in HISTORY_ATTRIBUTES}
-        flagged = trimmed.join(previous, ["customer_id", "_arrival"], "left")
+    previous = trimmed.select(
+        "customer_id",
+        (F.col("_arrival") + 1).alias("_arrival"),
+        *[F.col(c).alias(f"_previous_{c}") for c in HISTORY_ATTRIBUTES],
+    )
+    flagged = trimmed.join(previous, ["customer_id", "_arrival"], "left")
     same_as_previous = reduce(
         lambda a, b: a & b,
-        [F.col(c).eqNullSafe(previous_of[c]) for c in HISTORY_ATTRIBUTES],
+        [F.col(c).eqNullSafe(F.col(f"_previous_{c}")) for c in HISTORY_ATTRIBUTES],
         F.col("_arrival") > 1,
     )
     starts = (
@@ -194,17 +178,7 @@ def customer_history(raw: RawTables, *, per_key_limit: int = PER_KEY_WINDOW_LIMI
         .where(~F.col("_same"))
         .select("customer_id", *HISTORY_ATTRIBUTES, F.col("ingested_at").alias("valid_from"), "_arrival")
     )
-    if small:
-        return starts.select(
-            "customer_id",
-            *HISTORY_ATTRIBUTES,
-            "valid_from",
-            F.lead("valid_from").over(by_arrival).alias("valid_to"),
-            F.lead("_arrival").over(by_arrival).isNull().alias("is_current"),
-        )
-    versions = number_within_key(
-        starts, "customer_id", ["_arrival"], "_version", largest=largest, per_key_limit=per_key_limit
-    )
+    versions = number_within_key(starts, "customer_id", ["_arrival"], "_version")
     following = versions.select(
         "customer_id", (F.col("_version") - 1).alias("_version"), F.col("valid_from").alias("valid_to")
     )

@@ -114,15 +114,6 @@ def sales_per_customer(clean: CleanTables) -> DataFrame:
     )
 
 
-def support_per_customer(clean: CleanTables) -> DataFrame:
-    """Interaction count and means per customer; join the result to clean customers."""
-    return clean.support_to_summarise().groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("ticket_count"),
-        F.avg("resolution_minutes").alias("avg_resolution_minutes"),
-        F.avg("satisfaction").alias("avg_satisfaction"),
-    )
-
-
 def customer_ranking(clean: CleanTables) -> DataFrame:
     """Customers with at least one clean sale, ranked by revenue over all customers at once.
 
@@ -154,34 +145,40 @@ def support_summary(clean: CleanTables) -> DataFrame:
     )
 
 
+# One definition of the customer overview, for the query and the published view. Sales and
+# interactions are stacked and totalled in one pass, so the customers are joined once.
+CUSTOMER_360_SQL = """
+WITH activity AS (
+  SELECT customer_id, 1 AS sale, amount, 0 AS ticket, CAST(NULL AS INT) AS minutes, CAST(NULL AS INT) AS rating
+  FROM {sales}
+  UNION ALL
+  SELECT customer_id, 0, CAST(NULL AS DECIMAL(10,2)), 1, resolution_minutes, satisfaction
+  FROM {support}
+),
+totals AS (
+  SELECT customer_id, sum(sale) AS sales, sum(amount) AS paid, avg(amount) AS mean_paid,
+         sum(ticket) AS tickets, avg(minutes) AS mean_minutes, avg(rating) AS mean_rating
+  FROM activity
+  GROUP BY customer_id
+)
+SELECT customer_id, name, sex, birth_date, city, state, signup_date,
+       ifnull(sales, 0L) AS sale_count,
+       CAST(ifnull(paid, 0) AS DECIMAL(20,2)) AS revenue,
+       CAST(ifnull(mean_paid, 0) AS DECIMAL(16,6)) AS avg_amount,
+       ifnull(tickets, 0L) AS ticket_count,
+       ifnull(mean_minutes, 0D) AS avg_resolution_minutes,
+       ifnull(mean_rating, 0D) AS avg_satisfaction
+FROM {customers} LEFT JOIN totals USING (customer_id)
+"""
+
+
 def customer_360(clean: CleanTables) -> DataFrame:
     """Exactly one row per clean customer: profile, sales totals and support totals.
 
-    Both facts are summarised per customer before the two left joins; any
-    missing measure becomes 0 (so an average satisfaction of 0 can mean no ratings).
+    Any missing measure becomes 0 (so an average satisfaction of 0 can mean no ratings).
     """
-    sales = sales_per_customer(clean)
-    support = support_per_customer(clean)
-    zero = F.lit(0)
-    return (
-        customer_dim(clean)
-        .join(sales, "customer_id", "left")
-        .join(support, "customer_id", "left")
-        .select(
-            "customer_id",
-            "name",
-            "sex",
-            "birth_date",
-            "city",
-            "state",
-            "signup_date",
-            F.coalesce("sale_count", zero).alias("sale_count"),
-            F.coalesce("revenue", zero).alias("revenue"),
-            F.coalesce("avg_amount", zero).alias("avg_amount"),
-            F.coalesce("ticket_count", zero).alias("ticket_count"),
-            F.coalesce("avg_resolution_minutes", zero.cast("double")).alias("avg_resolution_minutes"),
-            F.coalesce("avg_satisfaction", zero.cast("double")).alias("avg_satisfaction"),
-        )
+    return clean.customers.sparkSession.sql(
+        CUSTOMER_360_SQL, customers=customer_dim(clean), sales=clean.sales_to_summarise(), support=clean.support_to_summarise()
     )
 
 

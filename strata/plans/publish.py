@@ -96,12 +96,14 @@ def _run_time() -> Column:
     return F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
 
 
-def write_quarantines(raw: RawTables, wh: Warehouse) -> dict[str, str]:
-    """Write invalid raw customer and sale rows, with their reasons, to their own clean-layer tables."""
-    return {
-        "customer_quarantine": replace_table(cleaning.customer_quarantine(raw), wh, "clean", "customer_quarantine"),
-        "sales_quarantine": replace_table(cleaning.sales_quarantine(raw), wh, "clean", "sales_quarantine"),
-    }
+def write_customer_quarantine(raw: RawTables, wh: Warehouse) -> str:
+    """Write invalid raw customer rows, with their reasons, to their own clean-layer table."""
+    return replace_table(cleaning.customer_quarantine(raw), wh, "clean", "customer_quarantine")
+
+
+def write_sales_quarantine(raw: RawTables, wh: Warehouse) -> str:
+    """Write invalid raw sale rows, with their reasons, to their own clean-layer table."""
+    return replace_table(cleaning.sales_quarantine(raw), wh, "clean", "sales_quarantine")
 
 
 class OrphanCheckError(RuntimeError):
@@ -116,7 +118,8 @@ def build_clean_layer(raw: RawTables, wh: Warehouse, *, fail_on_orphans: bool =
     """
     spark = raw.sales.sparkSession
     clean = save_clean_inputs(raw, wh)
-    write_quarantines(raw, wh)
+    write_customer_quarantine(raw, wh)
+    write_sales_quarantine(raw, wh)
     at = _run_time()
 
     def t(name: str) -> DataFrame:
@@ -142,29 +145,14 @@ def build_clean_layer(raw: RawTables, wh: Warehouse, *, fail_on_orphans: bool =
     return counts, orphans
 
 
-CUSTOMER_360_VIEW_SQL = """
-CREATE OR REPLACE VIEW {mart}.customer_360 AS
-SELECT c.customer_id, c.name, c.sex, c.birth_date, c.city, c.state, c.signup_date,
-       COALESCE(s.sale_count, 0) AS sale_count,
-       COALESCE(s.revenue, 0) AS revenue,
-       COALESCE(s.avg_amount, 0) AS avg_amount,
-       COALESCE(t.ticket_count, 0) AS ticket_count,
-       COALESCE(t.avg_resolution_minutes, CAST(0 AS DOUBLE)) AS avg_resolution_minutes,
-       COALESCE(t.avg_satisfaction, CAST(0 AS DOUBLE)) AS avg_satisfaction
-FROM {clean}.clean_customers c
-LEFT JOIN (SELECT customer_id, COUNT(*) AS sale_count, SUM(amount) AS revenue, AVG(amount) AS avg_amount
-           FROM {clean}.clean_sales GROUP BY customer_id) s ON c.customer_id = s.customer_id
-LEFT JOIN (SELECT customer_id, COUNT(*) AS ticket_count, AVG(resolution_minutes) AS avg_resolution_minutes,
-                  AVG(satisfaction) AS avg_satisfaction
-           FROM {clean}.clean_support GROUP BY customer_id) t ON c.customer_id = t.customer_id
-"""
-
-
 def publish_customer_360(spark: SparkSession, wh: Warehouse) -> str:
     """Publish the customer-360 view over the saved clean tables; it is evaluated on read."""
     ensure_layer(spark, wh, "mart")
-    spark.sql(CUSTOMER_360_VIEW_SQL.format(mart=wh.database("mart"), clean=wh.database("clean")))
-    return wh.table("mart", CUSTOMER_360_VIEW)
+    customers, sales, support = (wh.table("clean", name) for name in CLEAN_INPUTS)
+    definition = marts.CUSTOMER_360_SQL.format(customers=customers, sales=sales, support=support)
+    view = wh.table("mart", CUSTOMER_360_VIEW)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {definition}")
+    return view
 
 
 def build_mart_layer(clean: CleanTables, wh: Warehouse, *, preview_rows: int = 10) -> DataFrame:

@@ -91,42 +91,55 @@ def orphan_tickets_detail(spark: SparkSession, folder: str) -> DataFrame:
 def sales_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Raw sale rows failing validation, with the first rule broken, written to their own table."""
     wh = fresh_warehouse(spark, "quarantine")
-    return spark.table(publish.write_quarantines(raw_tables(spark, folder), wh)["sales_quarantine"])
+    return spark.table(publish.write_sales_quarantine(raw_tables(spark, folder), wh))
 
 
 def customer_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Raw customer rows failing validation, with the first rule broken, written to their own table."""
     wh = fresh_warehouse(spark, "quarantine")
-    return spark.table(publish.write_quarantines(raw_tables(spark, folder), wh)["customer_quarantine"])
+    return spark.table(publish.write_customer_quarantine(raw_tables(spark, folder), wh))
 
 
 # Clean-layer display tables --------------------------------------------------
 
 
+def _saved(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Replace the layer's table ``name`` in a new warehouse with ``df`` and return the saved table."""
+    return df.sparkSession.table(publish.replace_table(df, fresh_warehouse(df.sparkSession, name), layer, name))
+
+
 def silver_customer_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return display.customer_display_dim(cleaning.clean_customers(raw_tables(spark, folder)))
+    """Replace the clean layer's table of this name and return it."""
+    return _saved(display.customer_display_dim(cleaning.clean_customers(raw_tables(spark, folder))), "clean", "silver_customer_dim")
 
 
 def silver_geography_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return display.geography_dim(raw_tables(spark, folder))
+    """Replace the clean layer's table of this name and return it."""
+    return _saved(display.geography_dim(raw_tables(spark, folder)), "clean", "silver_geography_dim")
 
 
 def silver_issue_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return display.raw_issue_dim(raw_tables(spark, folder))
+    """Replace the clean layer's table of this name and return it."""
+    return _saved(display.raw_issue_dim(raw_tables(spark, folder)), "clean", "silver_issue_dim")
 
 
 def silver_product_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return display.raw_product_dim(raw_tables(spark, folder))
+    """Replace the clean layer's table of this name and return it."""
+    return _saved(display.raw_product_dim(raw_tables(spark, folder)), "clean", "silver_product_dim")
 
 
 def silver_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the clean layer's sales fact, joined to the saved product dimension, and return it."""
     raw = raw_tables(spark, folder)
-    return display.sales_display_fact(clean_tables(raw).sales, display.raw_product_dim(raw))
+    products = _saved(display.raw_product_dim(raw), "clean", "silver_product_dim")
+    return _saved(display.sales_display_fact(clean_tables(raw).sales, products), "clean", "silver_sales_fact")
 
 
 def silver_support_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the clean layer's support fact, joined to the saved issue dimension, and return it."""
     raw = raw_tables(spark, folder)
-    return display.support_display_fact(clean_tables(raw).support, display.raw_issue_dim(raw))
+    issues = _saved(display.raw_issue_dim(raw), "clean", "silver_issue_dim")
+    return _saved(display.support_display_fact(clean_tables(raw).support, issues), "clean", "silver_support_fact")
 
 
 def silver_tables(raw: RawTables) -> dict[str, DataFrame]:
@@ -175,43 +188,59 @@ def product_id_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_customer_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.customer_dim(_clean(spark, folder))
+    """Replace the mart layer's table of this name and return it."""
+    return _saved(marts.customer_dim(_clean(spark, folder)), "mart", "gold_customer_dim")
 
 
 def gold_date_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.date_dim(_clean(spark, folder))
+    """Replace the mart layer's table of this name and return it."""
+    return _saved(marts.date_dim(_clean(spark, folder)), "mart", "gold_date_dim")
 
 
 def gold_product_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.product_dim(_clean(spark, folder))
+    """Replace the mart layer's table of this name and return it."""
+    return _saved(marts.product_dim(_clean(spark, folder)), "mart", "gold_product_dim")
 
 
 def gold_issue_dim(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.issue_dim(_clean(spark, folder))
+    """Replace the mart layer's table of this name and return it."""
+    return _saved(marts.issue_dim(_clean(spark, folder)), "mart", "gold_issue_dim")
 
 
 def gold_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.sales_fact(_clean(spark, folder))
+    """Replace the mart's sales fact, joined to the saved product dimension, and return it."""
+    clean = _clean(spark, folder)
+    products = _saved(marts.product_dim(clean), "mart", "gold_product_dim")
+    return _saved(marts.sales_fact(clean, products), "mart", "gold_sales_fact")
 
 
 def gold_support_fact(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.support_fact(_clean(spark, folder))
+    """Replace the mart's support fact, joined to the saved issue dimension, and return it."""
+    clean = _clean(spark, folder)
+    issues = _saved(marts.issue_dim(clean), "mart", "gold_issue_dim")
+    return _saved(marts.support_fact(clean, issues), "mart", "gold_support_fact")
 
 
 def monthly_product_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.monthly_product_sales(_clean(spark, folder))
+    """Replace the mart layer's table of this name and return it."""
+    return _saved(marts.monthly_product_sales(_clean(spark, folder)), "mart", "monthly_product_sales")
 
 
 def customer_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.customer_ranking(_clean(spark, folder))
+    """Replace the mart layer's table of this name and return it."""
+    return _saved(marts.customer_ranking(_clean(spark, folder)), "mart", "customer_ranking")
 
 
 def support_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.support_summary(_clean(spark, folder))
+    """Replace the mart layer's table of this name and return it."""
+    return _saved(marts.support_summary(_clean(spark, folder)), "mart", "support_summary")
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.customer_360(_clean(spark, folder))
+    """Save the clean tables, publish the customer-360 view over them and return the view."""
+    wh = fresh_warehouse(spark, "customer-360")
+    publish.save_clean_inputs(raw_tables(spark, folder), wh)
+    return spark.table(publish.publish_customer_360(spark, wh))
 
 
 def customer_360_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,18 +14,17 @@ from strata.operators.dedup import latest_per_key
 from strata.operators.numbering import dense_number, rank_desc
 
 
-def test_dense_number_parallel_path_equals_brute_force(spark):
+def test_dense_number_equals_brute_force(spark):
     rnd = random.Random(3)
     # Random city and state strings, made up for the test, with NULLs and accents.
     words = [("".join(rnd.choice("abcxyzÁé ") for _ in range(rnd.randint(0, 6))), rnd.choice(["SP", "RJ", None])) for _ in range(600)]
     df = spark.createDataFrame(words, "city string, state string")
     expected = {v: i + 1 for i, v in enumerate(sorted(set(words), key=lambda t: (t[0].encode(), (t[1] is not None, t[1] or ""))))}
-    for limit in (10_000, 5):
-        got = dense_number(df, ["city", "state"], "id", single_task_limit=limit, values_per_bucket=37)
-        assert {(r["city"], r["state"]): r["id"] for r in got.collect()} == expected
+    got = dense_number(df, ["city", "state"], "id")
+    assert {(r["city"], r["state"]): r["id"] for r in got.collect()} == expected
 
 
-def test_rank_desc_parallel_path_equals_brute_force(spark):
+def test_rank_desc_equals_brute_force(spark):
     rnd = random.Random(5)
     # Random revenues with many ties and NULLs, made up for the test.
     values = [Decimal(rnd.choice([5, 7, 7, 7, 100, 3, 3])) + Decimal(rnd.randint(0, 3)) for _ in range(400)]
@@ -37,9 +36,8 @@ def test_rank_desc_parallel_path_equals_brute_force(spark):
         return len(non_null) + 1 if v is None else 1 + sum(1 for w in non_null if w > v)
 
     expected = {i: brute(v) for i, v in enumerate(values)}
-    for limit in (10_000, 3):
-        got = rank_desc(df, "revenue", "rank", single_task_limit=limit, values_per_bucket=2, broadcast_rows_limit=1)
-        assert {r["id"]: r["rank"] for r in got.collect()} == expected
+    got = rank_desc(df, "revenue", "rank")
+    assert {r["id"]: r["rank"] for r in got.collect()} == expected
 
 
 def test_latest_per_key_ignores_row_order_and_partitioning(spark):
@@ -85,7 +83,7 @@ def test_display_and_calendar_functions(spark):
     assert ts.select(utc_date(F.col("t"))).first()[0] == dt.date(2024, 1, 1)
 
 
-def test_number_within_key_parallel_path_equals_brute_force(spark):
+def test_number_within_key_equals_brute_force(spark):
     from strata.operators.numbering import number_within_key
 
     rnd = random.Random(11)
@@ -97,19 +95,5 @@ def test_number_within_key_parallel_path_equals_brute_force(spark):
         mine = sorted((r for r in rows if r[0] == k), key=lambda r: (r[1], r[2] is not None, r[2] or ""))
         for i, r in enumerate(mine):
             expected[r] = (i + 1, len(mine))
-    for per_key_limit in (10_000, 5):
-        got = number_within_key(
-            df, "k", ["t", "s"], "n", per_key_limit=per_key_limit, single_task_limit=40, values_per_bucket=50
-        )
-        assert {(r["k"], r["t"], r["s"]): (r["n"], r["n_count"]) for r in got.collect()} == expected
-
-
-def test_customer_history_large_key_path_equals_window_path(spark, odd):
-    from strata.plans.audits import customer_history
-    from strata.sources.tables import read_raw_tables
-    from tests.compare import normalized
-
-    raw = read_raw_tables(spark, odd)
-    small = customer_history(raw)
-    large = customer_history(raw, per_key_limit=1)
-    assert normalized(small.collect()) == normalized(large.collect())
+    got = number_within_key(df, "k", ["t", "s"], "n")
+    assert {(r["k"], r["t"], r["s"]): (r["n"], r["n_count"]) for r in got.collect()} == expected

@@ -31,8 +31,8 @@ def test_pushdown_and_pruning_reach_the_scan(spark, sf001):
 
 def test_parallel_rank_keeps_rows_out_of_a_single_partition(spark):
     rows = spark.range(0, 5000).selectExpr("id", "CAST(id % 731 AS DECIMAL(20,2)) AS revenue")
-    ranked = rank_desc(rows, "revenue", "rank", single_task_limit=100, values_per_bucket=50, broadcast_rows_limit=0)
+    ranked = rank_desc(rows, "revenue", "rank")
     plan = plan_of(ranked)
-    # Only the one-row-per-bucket offsets table may pass through a single partition.
+    # Only the one-row-per-range offsets table may pass through a single partition.
     assert plan.count("SinglePartition") <= 1
     assert ranked.agg({"rank": "min"}).first()[0] == 1
