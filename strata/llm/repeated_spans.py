@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.blocks import block_pairs
 from strata.llm.rolling import WindowHasher, window_minima
-from strata.storage import materialize
+from strata.storage import new_work_area
 
 #: Surroundings are ranked in bins of about this many rows; a bin that one string fills is cut into blocks.
 BIN_ROWS = 1024
@@ -122,6 +122,13 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
+def _saved(rows: DataFrame) -> DataFrame:
+    """``rows`` written as Parquet to the shared work folder and read back: far smaller than a checkpoint of hashes."""
+    path = new_work_area(rows.sparkSession, "repeats")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def repeated_spans(docs: DataFrame, least: int = 400) -> DataFrame:
     """Spans of bytes that a string of ``least`` bytes covers which also starts elsewhere.
 
@@ -131,12 +138,12 @@ def repeated_spans(docs: DataFrame, least: int = 400) -> DataFrame:
     text); spans of a document may overlap, and documents without any are absent.
     """
     texts = docs.select("doc_id", "text")
-    anchors = materialize(
+    anchors = _saved(
         texts.mapInPandas(_anchors(least), "string long, around long, doc_id long, start int, end int")
     )
     shared = anchors.groupBy("string").count().where("count > 1").select("string")
-    anchors = materialize(anchors.join(shared, "string", "leftsemi"))
-    classes = materialize(
+    anchors = _saved(anchors.join(shared, "string", "leftsemi"))
+    classes = _saved(
         anchors.groupBy("string", "around").agg(
             F.count("*").alias("places"), F.min(F.struct("doc_id", "start", "end")).alias("one")
         )
@@ -151,7 +158,7 @@ def repeated_spans(docs: DataFrame, least: int = 400) -> DataFrame:
     surroundings = texts.join(wanted, "doc_id").mapInPandas(
         _surroundings, "string long, doc_id long, start int, data binary"
     )
-    surroundings = materialize(surroundings.withColumn("place", F.xxhash64("doc_id", "start")))
+    surroundings = _saved(surroundings.withColumn("place", F.xxhash64("doc_id", "start")))
     bins = 1 + surroundings.count() // BIN_ROWS
     edges = (
         block_pairs(surroundings.withColumn("bin", F.pmod("string", F.lit(bins))), ["bin"], "place", BLOCK_ROWS)
