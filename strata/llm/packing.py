@@ -11,6 +11,7 @@ length and their rank among the pieces of that length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -24,7 +25,10 @@ from strata.storage import materialize
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 RANK_BUCKETS = 64
 CACHED_WORDS = 150_000
-CLOSING_MARKS = b"!#$%&*,.:;?"
+#: UTF-8 words of the letters a-z and of their accented forms up to U+00FF.
+LATIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+")
+#: A mark that follows such a letter always starts a new token.
+MARK_AFTER_LETTER = re.compile(rb"[!#$%&*,.:;?](?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))")
 
 
 def default_tokenizer() -> str:
@@ -35,39 +39,46 @@ def default_tokenizer() -> str:
 class WordTokenizer:
     """Token ids of whole texts, reusing the ids of words seen before.
 
-    For tokenizers that fold case, drop white space and split letters from
-    symbols: a text's ids are then those of its words in turn, and a word's
-    those of its letters followed by those of its closing marks.
+    For tokenizers that fold case, drop white space, split letters from symbols
+    and mark word ends: a text's ids are then those of its words in turn, and a
+    word's those of its letters followed by those of the marks behind them.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on every core
         self._tokenizer = Tokenizer.from_file(path)
+        self._plain = Tokenizer.from_file(path)  # for Latin letters only, which need no patterns
+        self._plain.normalizer = normalizers.Lowercase()
+        to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._plain.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), to_bytes])
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[bytes, bytes] = {}
         self._older: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
         """Put words into the cache, which forgets those not met for a long time."""
         known, older = self._known, self._older
-        halves = {}
+        letters, others = [], []
         for word in words:
-            stem = word.rstrip(CLOSING_MARKS)
-            halves[word] = (stem, word[len(stem) :]) if stem[-1:].isalnum() and stem != word else (word,)
-        new = []
-        for part in {part for parts in halves.values() for part in parts if part not in known}:
-            if (ids := older.get(part)) is not None:
-                known[part] = ids
-            elif part.isalpha():  # plain letters need no normalising or splitting
-                ids = [token.id for token in self._tokenizer.model.tokenize(part.decode())]
-                known[part] = np.array(ids, "<u4").tobytes()
+            if (ids := older.get(word)) is not None:
+                known[word] = ids
+            elif LATIN_WORD.fullmatch(word):
+                letters.append(word)
             else:
-                new.append(part)
-        texts = [part.decode("utf-8", "surrogatepass") for part in new]
-        for part, found in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            known[part] = np.array(found.ids, "<u4").tobytes()
-        for word, parts in halves.items():
-            known[word] = b"".join(known[part] for part in parts)
+                others.append(word)
+        if letters:
+            found = self._plain.encode_batch_fast([b" ".join(letters).decode()], add_special_tokens=False)[0]
+            ids = np.array(found.ids, "<u4")
+            ends = [0, *(4 * np.flatnonzero(self._ends_word[ids]) + 4).tolist()]
+            data = ids.tobytes()
+            known.update(zip(letters, map(data.__getitem__, map(slice, ends, ends[1:]))))
+        texts = [word.decode("utf-8", "surrogatepass") for word in others]
+        for word, found in zip(others, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
 
     def ids(self, text: str) -> np.ndarray:
         """Ids of a text, as unsigned 32-bit numbers."""
@@ -75,8 +86,8 @@ class WordTokenizer:
             return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
         if len(self._known) > CACHED_WORDS:
             self._known, self._older = {}, self._known
-        words = text.encode("utf-8", "surrogatepass").lower().split()
-        if new := {word for word in words if word not in self._known}:
+        words = MARK_AFTER_LETTER.sub(rb" \g<0>", text.encode("utf-8", "surrogatepass").lower()).split()
+        if new := set(words).difference(self._known):
             self._learn(new)
         return np.frombuffer(b"".join(map(self._known.__getitem__, words)), "<u4")
 
