@@ -7,12 +7,17 @@ generation number, ``<root>/checkpoint/gen-N`` and ``<root>/table/gen-N``:
 * incremental load (default): an available-now stream appends only files the
   checkpoint has not seen, creating the table on the first run; with no new
   file it succeeds and appends nothing; a restart resumes from the checkpoint;
-* load-once: when the raw table exists, report its size and load nothing;
+* load-once: when the raw table exists and its load was completed, report its
+  size and load nothing;
 * full reload: unregister the table and start the next generation, so every
   file loads again, exactly once. Earlier generations stay in storage.
 
-When only one of table and checkpoint exists the load refuses to start, since
-either would silently load files twice or skip them.
+A generation whose first batch was never committed comes from a load or reload
+that failed or was stopped. The next load of any mode gives it up and loads all
+files into a new generation.
+
+When only one of table and checkpoint exists otherwise, the load refuses to
+start, since either would silently load files twice or skip them.
 """
 
 from __future__ import annotations
@@ -75,24 +80,68 @@ def _generations(spark: SparkSession, target: FeedTarget) -> list[int]:
     return sorted(gens)
 
 
-def _has_checkpoint(spark: SparkSession, target: FeedTarget, generation: int) -> bool:
-    fs, path = _hadoop_fs(spark, f"{target.checkpoint(generation)}/offsets")
-    return bool(fs.exists(path))
+def _last_batch(spark: SparkSession, folder: str) -> int | None:
+    """Number of the last batch in a stream's log; -1 for an empty log, None if there is no log."""
+    fs, path = _hadoop_fs(spark, folder)
+    if not fs.exists(path):
+        return None
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    return max((int(name) for name in names if name.isdigit()), default=-1)
+
+
+@dataclass(frozen=True)
+class FeedState:
+    """What storage and catalog say about a feed; batches as in ``_last_batch``."""
+
+    has_table: bool
+    generation: int
+    begun: bool
+    planned: int | None
+    committed: int | None
+
+    @property
+    def has_checkpoint(self) -> bool:
+        return self.planned is not None
 
+    @property
+    def given_up(self) -> bool:
+        """Whether the generation was begun but stopped or failed before its first batch was committed."""
+        return self.begun and self.planned != -1 and self.committed in (None, -1)
 
-def feed_state(spark: SparkSession, target: FeedTarget) -> tuple[bool, bool, int]:
-    """(table exists, checkpoint exists, current generation)."""
+    @property
+    def complete(self) -> bool:
+        """Whether the table holds all that its loads set out to load."""
+        return self.has_table and (not self.begun or (self.committed == self.planned and not self.given_up))
+
+
+def feed_state(spark: SparkSession, target: FeedTarget) -> FeedState:
+    """The state of the feed's newest generation."""
     gens = _generations(spark, target)
     current = gens[-1] if gens else 1
-    has_table = spark.catalog.tableExists(target.table)
-    has_checkpoint = bool(gens) and _has_checkpoint(spark, target, current)
-    return has_table, has_checkpoint, current
+    return FeedState(
+        has_table=spark.catalog.tableExists(target.table),
+        generation=current,
+        begun=bool(gens),
+        planned=_last_batch(spark, f"{target.checkpoint(current)}/offsets"),
+        committed=_last_batch(spark, f"{target.checkpoint(current)}/commits"),
+    )
+
+
+def _next_generation(spark: SparkSession, target: FeedTarget, state: FeedState) -> int:
+    """Begin a new generation, then unregister the table; stopped in between, the next load goes on from here.
+
+    The table is external: dropping it keeps its files.
+    """
+    fs, path = _hadoop_fs(spark, target.checkpoint(state.generation + 1))
+    fs.mkdirs(path)
+    spark.sql(f"DROP TABLE IF EXISTS {target.table}")
+    return state.generation + 1
 
 
-def _check_pair(has_table: bool, has_checkpoint: bool, target: FeedTarget) -> None:
-    if has_table and not has_checkpoint:
+def _check_pair(state: FeedState, target: FeedTarget) -> None:
+    if state.has_table and not state.has_checkpoint:
         raise FeedStateError(f"{target.table} exists but its checkpoint does not; refusing to load")
-    if has_checkpoint and not has_table:
+    if state.has_checkpoint and not state.has_table:
         raise FeedStateError(f"checkpoint of {target.table} exists but the table does not; refusing to load")
 
 
@@ -159,10 +208,14 @@ def load_feed(
     on the first run and kept there for later runs; columns are then picked by
     name, and a file whose header differs from the kept one fails the load.
     """
-    has_table, has_checkpoint, generation = feed_state(spark, target)
-    if load_once and has_table:
+    state = feed_state(spark, target)
+    generation = state.generation
+    if load_once and state.complete:
         return LoadReport(target.table, True, spark.table(target.table).count(), generation)
-    _check_pair(has_table, has_checkpoint, target)
+    if state.given_up:
+        generation = _next_generation(spark, target, state)
+    else:
+        _check_pair(state, target)
     _stream(
         spark,
         landing_dir,
@@ -189,12 +242,10 @@ def full_reload(
     strict: bool = False,
 ) -> LoadReport:
     """Reset table and checkpoint together, then load every file of the feed once."""
-    has_table, has_checkpoint, generation = feed_state(spark, target)
-    _check_pair(has_table, has_checkpoint, target)
-    if has_table:
-        # The table is external: dropping it unregisters it and keeps its files.
-        spark.sql(f"DROP TABLE {target.table}")
-        generation += 1
+    state = feed_state(spark, target)
+    if not state.given_up:
+        _check_pair(state, target)
+    generation = _next_generation(spark, target, state) if state.begun else state.generation
     _stream(
         spark,
         landing_dir,

@@ -103,6 +103,33 @@ def test_full_reload_loads_each_file_once(loader):
     assert report.row_count == 13 and report.generation == 2
 
 
+def test_load_once_starts_over_after_a_failed_first_load(loader):
+    # A file with a wrong header, made up for the test.
+    write_csv(loader.landing, {"sales_1.csv": "id,customer_id,sale_date,product,quantity,amount\n1,1,2024-01-01,Mouse,1,1.00\n"})
+    with pytest.raises(StreamingQueryException):
+        ingest.load_feed(loader.spark, loader.landing, SALES, loader.target(SALES), load_once=True)
+    write_csv(loader.landing, FIRST)
+    report = ingest.load_feed(loader.spark, loader.landing, SALES, loader.target(SALES), load_once=True)
+    assert (report.skipped, report.row_count) == (False, 10)
+
+
+@pytest.mark.parametrize("again", [ingest.load_feed, ingest.full_reload])
+@pytest.mark.parametrize("dropped", [False, True])
+def test_stopped_full_reload_is_finished_by_the_next_load(loader, monkeypatch, again, dropped):
+    write_csv(loader.landing, FIRST)
+    loader.load([SALES])
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ingest, "_stream", stop) if dropped else patch.setattr(type(loader.spark), "sql", stop)
+        with pytest.raises(KeyboardInterrupt):
+            ingest.full_reload(loader.spark, loader.landing, SALES, loader.target(SALES))
+    assert loader.spark.catalog.tableExists(loader.target(SALES).table) is not dropped
+    assert again(loader.spark, loader.landing, SALES, loader.target(SALES)).row_count == 10
+
+
 def test_table_without_checkpoint_is_refused(loader):
     write_csv(loader.landing, FIRST)
     spark = loader.spark
