@@ -208,9 +208,9 @@ def state_revenue_summary(clean: CleanTables) -> DataFrame:
 
 
 def revenue_by_weekday(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    """Sales and revenue per weekday, from the sales fact and the date dimension.
+    """Sales and revenue per weekday, from the clean sales (or the sales fact) and the date dimension.
 
-    The fact is first reduced to one row per sale date, so the join to the date
+    They are first reduced to one row per sale date, so the join to the date
     dimension touches at most one row per calendar day.
     """
     per_day = sales.groupBy("sale_date").agg(

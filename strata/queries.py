@@ -28,7 +28,7 @@ from strata.sources.tables import (
     read_parquet_table,
     read_raw_tables,
 )
-from strata.storage import materialize, new_work_area
+from strata.storage import new_work_area
 
 
 def raw_tables(spark: SparkSession, folder: str) -> RawTables:
@@ -55,6 +55,11 @@ def _clean(spark: SparkSession, folder: str) -> CleanTables:
     return clean_tables(raw_tables(spark, folder))
 
 
+def _clean_once(raw: RawTables) -> CleanTables:
+    """The clean tables, derived once and saved, for queries that build several tables from them."""
+    return publish.save_clean_inputs(raw, fresh_warehouse(raw.sales.sparkSession, "clean"))
+
+
 # Clean layer -----------------------------------------------------------------
 
 
@@ -144,7 +149,7 @@ def silver_support_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_tables(raw: RawTables) -> dict[str, DataFrame]:
     """The six clean-layer display tables, in build order (dimensions before facts)."""
-    clean = clean_tables(raw)
+    clean = _clean_once(raw)
     products = display.raw_product_dim(raw)
     issues = display.raw_issue_dim(raw)
     return {
@@ -258,12 +263,12 @@ def state_revenue_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     clean = _with_saved_sales(_clean(spark, folder))
-    return marts.revenue_by_weekday(marts.sales_fact(clean), marts.date_dim(clean))
+    return marts.revenue_by_weekday(clean.sales, marts.date_dim(clean))
 
 
 def _with_saved_sales(clean: CleanTables) -> CleanTables:
-    """Checkpoint the clean sales once when a query derives several star-schema tables from them."""
-    return dataclasses.replace(clean, sales=materialize(clean.sales), sales_of_any_customer=None)
+    """Save the clean sales once when a query derives several star-schema tables from them alone."""
+    return dataclasses.replace(clean, sales=_saved(clean.sales, "clean", "clean_sales"), sales_of_any_customer=None)
 
 
 def quarterly_product_revenue(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,11 +298,11 @@ def gold_tables(clean: CleanTables) -> dict[str, DataFrame]:
 
 def gold_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of each of the nine mart tables; the customer-360 view is not counted."""
-    return row_counts(gold_tables(_clean(spark, folder)))
+    return row_counts(gold_tables(_clean_once(raw_tables(spark, folder))))
 
 
 def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    clean = _clean(spark, folder)
+    clean = _clean_once(raw_tables(spark, folder))
     return quality.revenue_reconciliation(
         clean.sales,
         marts.sales_fact(clean),

@@ -29,6 +29,11 @@ def test_pushdown_and_pruning_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<sale_date:date,ingested_at:timestamp>" in scan_plan
 
 
+@pytest.mark.parametrize("name", ["gold_row_counts", "revenue_reconciliation", "quarterly_product_revenue", "revenue_by_weekday"])
+def test_marts_of_one_query_share_the_saved_clean_sales(spark, sf001, name):
+    assert "bronze_sale" not in plan_of(getattr(queries, name)(spark, sf001))
+
+
 def test_parallel_rank_keeps_rows_out_of_a_single_partition(spark):
     rows = spark.range(0, 5000).selectExpr("id", "CAST(id % 731 AS DECIMAL(20,2)) AS revenue")
     ranked = rank_desc(rows, "revenue", "rank")
