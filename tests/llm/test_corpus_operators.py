@@ -184,8 +184,15 @@ def test_pack_lengths_uses_every_piece_and_wastes_little():
 
 
 def test_word_tokenizer_equals_the_tokenizer_on_odd_text():
+    # Odd words, made up for the test: marks, accents, signs next to letters, contractions, combining characters.
+    texts = [
+        "", " \t\n", "A.b,c!!d &&&", 'x"... "a",b', "don't, I'll.", "É.b ß.x naïve? ÀÉ,Ñ!", "×.a ÷,a x×y",
+        "”.a a…,b", "İ,x. Ÿ.", "3.14,5 a1.b2 a_b.,c", "\u0958, Σ.Σ", "e\u0301.e a\u0301, .\u0301a a.\u0338b",
+        "a\u00a0b\u2003c.", "<|endoftext|> a", "word " * 5000, "漢字,かな。",
+        "a b. c*** d's. İST!", "<|endoftext|> X", "<|ENDOFTEXT|>. x", "ÉΣ. 'S. don'T. 12.5 ２. \x1c é", "x)!! .a. 'll.,",
+    ]
     tokenizer = WordTokenizer(default_tokenizer())
-    for text in ["a b. c*** d's. İST!", "<|endoftext|> X", "<|ENDOFTEXT|>. x", "ÉΣ. 'S. don'T. 12.5 ２. \x1c é", "x)!! .a. 'll.,"]:
+    for text in texts + texts:  # the second time from the cache
         assert list(tokenizer.ids(text)) == tokenizer._tokenizer.encode(text, add_special_tokens=False).ids
 
 
