@@ -3,7 +3,8 @@
 A rolling hash of the last seven bytes decides where a piece ends, so an edit
 moves only the pieces it touches. Each piece becomes one character. A
 fingerprint holds the characters for a block size that fits the text's length
-and for the next larger one; two fingerprints are compared where their block
+and for the next larger one, each spanning the whole text: text that repeats
+itself has more characters, not fewer pieces. Two fingerprints are compared where their block
 sizes agree, by the edit distance of their characters.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from os.path import commonprefix
 
 import numpy as np
 import pandas as pd
@@ -20,7 +22,7 @@ from strata.llm.neighbours import ordered_runs
 from strata.llm.rolling import WindowHasher
 
 CONTEXT_BYTES = 7
-LEAST_PIECES, MOST_PIECES = 32, 96
+LEAST_PIECES = 32
 #: Characters in a row that two signatures must share to be compared at all; fewer for signatures of under 16.
 COMMON_RUN = 4
 LETTERS = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", np.uint8)
@@ -41,10 +43,10 @@ def fingerprint(text: str | None) -> str:
 
 
 def _letters(hasher: WindowHasher, ends: np.ndarray) -> str:
-    """One letter for each piece; what follows the last counted boundary is one piece."""
+    """One letter for each piece between boundaries, from the start of the text to its end."""
     if hasher.size == 0:
         return ""
-    cuts = ends[: MOST_PIECES - 1] + CONTEXT_BYTES
+    cuts = ends + CONTEXT_BYTES
     cuts = np.concatenate([[0], cuts[cuts < hasher.size], [hasher.size]])
     return LETTERS[(hasher.at(cuts[:-1], cuts[1:]) >> np.uint64(58)).astype(np.int64)].tobytes().decode()
 
@@ -56,6 +58,11 @@ def _same_letters(a: str, b: str) -> float:
     run = min(COMMON_RUN, max(1, min(len(a), len(b)) // 4))
     if {a[i : i + run] for i in range(len(a) - run + 1)}.isdisjoint(b[i : i + run] for i in range(len(b) - run + 1)):
         return 0.0
+    # What both start or end with is common to them; only the rest is searched, with the longer one in the table.
+    total, same = len(a) + len(b), len(commonprefix((a, b)))
+    a, b = a[same:][::-1], b[same:][::-1]
+    ending = len(commonprefix((a, b)))
+    a, b = sorted((a[ending:], b[ending:]), key=len, reverse=True)
     places: dict[str, int] = {}
     for at, letter in enumerate(a):
         places[letter] = places.get(letter, 0) | 1 << at
@@ -65,8 +72,8 @@ def _same_letters(a: str, b: str) -> float:
     for letter in b:
         hit = row & places.get(letter, 0)
         row = ((row + hit) | (row - hit)) & full
-    common = len(a) - row.bit_count()
-    return 2 * common / (len(a) + len(b))
+    common = same + ending + len(a) - row.bit_count()
+    return 2 * common / total
 
 
 def likeness(a: str, b: str) -> float:

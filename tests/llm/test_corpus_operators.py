@@ -226,6 +226,15 @@ def test_fingerprints_survive_edits(docs, texts):
     assert np.median([r.near_edited for r in long]) > 0.5
 
 
+def test_fingerprints_tell_apart_what_follows_many_equal_lines():
+    rnd = random.Random(0)
+    start = "The same line of a log, again and again. " * 100
+    one, other = (" ".join("".join(rnd.choices("abcdefgh", k=6)) for _ in range(600)) for _ in range(2))
+    whole = fingerprint(start + one)
+    assert likeness(whole, fingerprint(start + other)) < 0.8
+    assert likeness(whole, fingerprint(start + one.replace(one[700:706], "edited"))) > 0.98
+
+
 def test_archives_return_every_page_in_order(spark):
     big = "<p>é</p>" * 200
     rows = [(1, "http://b.org/x", big), (2, "http://a.org/", "small"), (3, None, None), (4, "http://a.org/ y", big)]
