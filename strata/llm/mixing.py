@@ -2,7 +2,8 @@
 
 Each source is cut into blocks of documents by a hash, a random draw. A source
 gives its full copies and then as many further blocks as its target asks for;
-the last block gives the documents that fill the target best. The blocks are
+the last block gives the documents that fill the target best, and the blocks
+after it those that fit what is then still missing. The blocks are
 dealt to output shards by a splitting tree: at each node a random half of the
 blocks goes either way, which divides every source's quota as the multivariate
 hypergeometric distribution does. Within a shard documents are shuffled by a hash.
@@ -67,6 +68,45 @@ def _filled(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _needs(rows: DataFrame) -> DataFrame:
+    """The blocks of ``rows``: their ``words``, and how many are ``needed`` after the source's earlier blocks."""
+    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        rows.groupBy("source", "block")
+        .agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
+        .withColumn("needed", F.col("rest") - F.coalesce(F.sum("words").over(earlier), F.lit(0)))
+        .drop("rest")
+    )
+
+
+def _with_block(rows: DataFrame, blocks: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with the other columns of their block."""
+    known = blocks.withColumnsRenamed({"source": "_source", "block": "_block"})
+    same = F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block"))
+    return rows.join(known, same, how).drop("_source", "_block")
+
+
+def _topped_up(spare: DataFrame, missing: DataFrame) -> DataFrame | None:
+    """Documents of ``spare`` for the words that are ``missing`` (``source``, ``rest``), until no other fits.
+
+    Block after block, so that no task sees all documents of a source. None if not one fits.
+    """
+    found = None
+    while True:
+        missing = F.broadcast(missing.withColumnRenamed("source", "_source"))
+        fits = F.col("source").eqNullSafe(F.col("_source")) & F.col("size").between(F.lit(1), F.col("rest"))
+        spare = materialize(spare.join(missing, fits).drop("_source"))
+        if spare.isEmpty():
+            return found
+        placed = _with_block(spare, materialize(_needs(spare)))
+        full = placed.where(F.col("needed") >= F.col("words"))
+        part = _filled(placed.where((F.col("needed") > 0) & (F.col("needed") < F.col("words")))).where(F.col("extra") > 0)
+        new = materialize(full.select(spare.columns).unionByName(part.select(spare.columns)))
+        found = new if found is None else found.unionByName(new)
+        missing = new.groupBy("source").agg((F.first("rest") - F.sum("size")).alias("rest"))
+        spare = spare.drop("rest").join(new.select("doc_id"), "doc_id", "left_anti")
+
+
 def _dealt(blocks: DataFrame, levels: int) -> DataFrame:
     """``blocks`` with the ``shard`` that each goes to, of 2**levels; a row for each block, not each document."""
     blocks = blocks.withColumn("shard", F.lit(0))
@@ -111,28 +151,29 @@ def plan_mix(
     )
     same_source = slim["source"].eqNullSafe(sources["source"])
     rows = slim.join(sources, same_source).drop(sources["source"]).withColumn("block", F.pmod("draw", "blocks"))
-    earlier = Window.partitionBy("source").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = (
-        rows.groupBy("source", "block")
-        .agg(F.sum("size").alias("words"), F.first("rest").alias("rest"), F.first("whole").alias("whole"))
-        .withColumn("needed", F.col("rest") - F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-    )
-    blocks = materialize(blocks)
-    copies = F.col("whole") + (F.col("needed") > 0).cast("int")
+    placed = _with_block(rows, materialize(_needs(rows)))
+    cut = (F.col("needed") > 0) & (F.col("needed") < F.col("words"))
+    filled = materialize(_filled(placed.where(cut)))
+    even = placed.where(~cut).withColumn("extra", (F.col("needed") > 0).cast("int"))
+    mixed = even.unionByName(filled.select(*even.columns))
+    missing = filled.groupBy("source").agg((F.first("needed") - F.sum(F.col("extra") * F.col("size"))).alias("rest"))
+    spare = mixed.where((F.col("extra") == 0) & (F.col("needed") < F.col("words")))
+    late = _topped_up(spare.select("doc_id", "source", "block", "size", "draw"), missing)
+    if late is not None:
+        late = late.select("doc_id", F.lit(1).alias("late"))
+        mixed = mixed.join(late, "doc_id", "left").withColumn("extra", F.coalesce("late", "extra")).drop("late")
+    copies = F.col("whole") + F.col("extra")
     dealt = (
-        blocks.where(copies > 0)
-        .select("source", "block", F.explode(F.sequence(F.lit(1), copies)).alias("copy"))
+        mixed.groupBy("source", "block")
+        .agg(F.max(copies).alias("copies"))
+        .where(F.col("copies") > 0)
+        .select("source", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
         .transform(_dealt, levels)
-        .groupBy(F.col("source").alias("from_source"), F.col("block").alias("from_block"))
+        .groupBy("source", "block")
         .agg(F.transform(F.sort_array(F.collect_list(F.struct("copy", "shard"))), lambda x: x["shard"]).alias("dealt"))
     )
-    known = blocks.select(F.col("source").alias("s"), F.col("block").alias("b"), "words", "needed")
-    known = known.join(dealt, F.col("s").eqNullSafe(F.col("from_source")) & (F.col("b") == F.col("from_block")), "left")
-    placed = rows.join(known, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")))
-    cut = (F.col("needed") > 0) & (F.col("needed") < F.col("words"))
-    even = placed.where(~cut).withColumn("extra", (F.col("needed") > 0).cast("int"))
-    mixed = even.unionByName(_filled(placed.where(cut)).select(*even.columns))
-    taken = F.slice(F.coalesce("dealt", F.array().cast("array<int>")), F.lit(1), F.col("whole") + F.col("extra"))
+    mixed = _with_block(mixed, materialize(dealt), "left")
+    taken = F.slice(F.coalesce("dealt", F.array().cast("array<int>")), F.lit(1), copies)
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("shards"))
 
 

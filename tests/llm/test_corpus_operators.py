@@ -154,6 +154,15 @@ def test_mix_meets_targets_and_repeats(docs, texts):
     assert mixed == Counter({r.doc_id: len(r.shards) for r in plan if r.shards})
 
 
+def test_mix_fills_targets_past_a_document_that_does_not_fit(spark):
+    # One of the sources has a document of nearly half its words, in a block that is needed in part.
+    rows = spark.range(1000).select(F.col("id").alias("doc_id"), F.lit("a").alias("source"))
+    for at in (0, 250):
+        size = F.when(F.col("doc_id") == at, 9000).otherwise(10 + F.col("doc_id") % 7)
+        plan = plan_mix(rows.withColumn("text", F.repeat(F.lit("w "), size.cast("int"))), budget=0.5).collect()
+        assert sum(r.size * len(r.shards) for r in plan) == pytest.approx(plan[0].target, abs=10)
+
+
 def test_packed_pieces_are_the_tokenizers_ids(docs, texts):
     whole = WordTokenizer(default_tokenizer())._tokenizer
     sequences, pieces = defaultdict(list), defaultdict(list)
