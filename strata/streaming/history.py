@@ -2,15 +2,15 @@
 
 The history holds one row per version of a customer's cleaned attributes, with
 ``valid_from``/``valid_to`` and ``is_current``, like
-``strata.plans.audits.customer_history``. Each version also keeps
-``_last_row``, the load-order position of the last raw row it absorbed, so
-rows already merged are skipped when a batch is replayed.
+``strata.plans.audits.customer_history``. The table keeps every distinct valid
+raw row, with its load-order position in ``_last_row``: the first row of a
+version stands for the version, and the rows it absorbed have no ``is_current``.
 
-A batch of raw customer rows (arriving in load order) is merged per customer:
-its valid rows continue the current version while the attributes stay equal,
-and the first differing row closes it (``valid_to`` = that row's load time)
-and opens a new current version. Only the hash buckets of the batch's
-customers are rewritten.
+A batch of raw customer rows is merged by position, whatever order batches
+arrive in. Rows merged before are recognised, so replaying a batch changes
+nothing, and a late row splits or extends the versions around it. Versions
+closed before a customer's earliest new row stay as they are. Only the hash
+buckets of the batch's customers are rewritten.
 """
 
 from __future__ import annotations
@@ -52,42 +52,35 @@ def merge_customer_history(spark: SparkSession, history: BucketedTable, batch: D
     if not buckets:
         return
     existing = history.read_buckets(spark, buckets)
-    if existing is None:
-        closed = None
-        tail = rows.withColumn("_is_old", F.lit(False))
-    else:
-        existing = materialize(existing)
-        closed = existing.where(~F.col("is_current"))
-        current = existing.where(F.col("is_current"))
-        seen = current.select("customer_id", F.col("_last_row").alias("_seen"))
-        fresh = rows.join(seen, "customer_id", "left").where(
-            F.col("_seen").isNull() | (F.col("_last_row") > F.col("_seen"))
-        ).drop("_seen")
-        tail = current.select(*fresh.drop(BUCKET).columns, BUCKET).withColumn("_is_old", F.lit(True)).unionByName(
-            fresh.withColumn("_is_old", F.lit(False))
-        )
-    # Gaps and islands over the current version followed by the new rows.
-    by_arrival = Window.partitionBy("customer_id").orderBy(F.col("_is_old").desc(), "_last_row")
+    closed = None
+    if existing is not None:
+        first = rows.groupBy("customer_id").agg(F.min("_last_row").alias("_first"))
+        existing = materialize(existing.join(first, "customer_id", "left"))
+        closed_before = F.coalesce(F.col("valid_to") < F.col("_first.ingested_at"), F.lit(False))
+        # Without a load time it is not known when a version closed.
+        dated = F.min(F.col("valid_from").isNotNull()).over(Window.partitionBy("customer_id"))
+        existing = existing.withColumn("_dated", dated)
+        untouched = F.col("_first").isNull() | (F.col("_dated") & closed_before)
+        closed = existing.where(untouched)
+        rows = existing.where(~untouched).select(*rows.columns).unionByName(rows)
+        rows = rows.dropDuplicates(["customer_id", "_last_row"])
+    # Gaps and islands over the versions still open at the first new row, and the new rows.
+    by_arrival = Window.partitionBy("customer_id").orderBy("_last_row")
     same = reduce(
         lambda a, b: a & b,
         [F.col(c).eqNullSafe(F.lag(c).over(by_arrival)) for c in HISTORY_ATTRIBUTES],
         F.lag("customer_id").over(by_arrival).isNotNull(),
     )
-    marked = tail.withColumn("_same", same).withColumn(
-        "_version", F.sum(F.when(F.col("_same"), 0).otherwise(1)).over(by_arrival)
-    )
-    versions = marked.groupBy("customer_id", "_version", BUCKET).agg(
-        *[F.first(c).alias(c) for c in HISTORY_ATTRIBUTES],
-        F.min_by("valid_from", "_last_row").alias("valid_from"),
-        F.max("_last_row").alias("_last_row"),
-    )
-    next_start = Window.partitionBy("customer_id").orderBy("_version")
-    opened = versions.select(
+    marked = rows.withColumn("_starts", ~same)
+    # The next version starts at the first starting row after this one.
+    later = Window.partitionBy("customer_id").orderBy(F.desc("_last_row")).rowsBetween(Window.unboundedPreceding, -1)
+    next_start = F.last(F.when(F.col("_starts"), F.struct("valid_from")), ignorenulls=True).over(later)
+    opened = marked.withColumn("_next", next_start).select(
         "customer_id",
         *HISTORY_ATTRIBUTES,
         "valid_from",
-        F.lead("valid_from").over(next_start).alias("valid_to"),
-        F.lead("_version").over(next_start).isNull().alias("is_current"),
+        F.col("_next.valid_from").alias("valid_to"),
+        F.when(F.col("_starts"), F.col("_next").isNull()).alias("is_current"),
         "_last_row",
         BUCKET,
     )
@@ -96,4 +89,4 @@ def merge_customer_history(spark: SparkSession, history: BucketedTable, batch: D
 
 
 def read_history(spark: SparkSession, history: BucketedTable) -> DataFrame:
-    return history.read(spark).select(*HISTORY_COLUMNS)
+    return history.read(spark).where(F.col("is_current").isNotNull()).select(*HISTORY_COLUMNS)

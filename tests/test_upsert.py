@@ -127,3 +127,19 @@ def test_history_merged_batch_by_batch_equals_the_batch_history(spark, scratch_d
     expected = customer_history(RawTables(everything, None, None))
     assert same(read_history(spark, table), expected)
     assert read_history(spark, table).where("customer_id = 1").count() == 3
+
+
+def test_history_takes_in_late_rows(spark, scratch_dir):
+    from strata.plans.audits import customer_history
+    from strata.streaming.history import merge_customer_history, read_history
+    from strata.streaming.upsert import BucketedTable
+
+    table = BucketedTable(os.path.join(scratch_dir, "history"), ("customer_id",), 2)
+    row = lambda city, n: (1, "Ana", "F", D, city, "PE", D, f"c{n}.csv", day(n))
+    undated = [(*row(city, 0)[:-1], None) for city in ("Caruaru", "Goiana")]
+    batches = [[*undated, row("Recife", 1), row("Recife", 5), row("Olinda", 9)], [row("Natal", 3)], [row("Olinda", 7), row("Recife", 12)]]
+    for rows in [*batches, batches[1]]:
+        merge_customer_history(spark, table, spark.createDataFrame(rows, CUSTOMER_SCHEMA))
+    everything = spark.createDataFrame([r for b in batches for r in b], CUSTOMER_SCHEMA)
+    assert same(read_history(spark, table), customer_history(RawTables(everything, None, None)))
+    assert read_history(spark, table).count() == 7
