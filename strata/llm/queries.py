@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +11,14 @@ from strata.llm.fuzzy_hash import edit_resistance
 from strata.llm.minhash import near_duplicates
 from strata.llm.mixing import plan_mix
 from strata.llm.packing import default_tokenizer, pack_documents
+from strata.llm.phrases import collocations
 from strata.llm.quality import KEEP_SCORE, fit_quality, score_quality
 from strata.llm.repeated_spans import remove_repeats
 from strata.llm.shards import balanced_shards
+from strata.llm.token_counts import count_tokens
 from strata.llm.vector_links import link_vectors
 from strata.llm.warc import capture_history, write_archives
+from strata.llm.whitening import whiten
 from strata.storage import new_work_area
 
 
@@ -100,3 +105,23 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(_table(spark, folder, "pages").withColumn("captured_at", captured_at), archives)
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return capture_history(spark, archives).select(*columns, "url_key", "captured_at")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in whitened coordinates along the 16 leading components."""
+    return whiten(_table(spark, folder, "embeddings"), components=16)
+
+
+def frequent_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two and three words in each language."""
+    return collocations(_table(spark, folder, "documents"), least=10, covered=50, top=2000)
+
+
+def document_token_counts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether it has more than 4096.
+
+    The model file defaults to ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return count_tokens(docs, path, limit=4096).drop("text")
