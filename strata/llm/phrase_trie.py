@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 
 #: A phrase is one to three word ids, packed from the left; id 0 is no word.
 WORD_BITS = 21
-LAST_LEVEL = 2
+#: Bits below the part of a phrase that each level tells apart: blocks of 64 first words, first words, second words.
+LEVELS = (2 * WORD_BITS + 6, 2 * WORD_BITS, WORD_BITS)
 BURST = 4096
 
 
 class PhraseTrie:
     """Counts of packed phrases; a container takes all phrases that begin alike.
 
-    The first level has an entry for each first word. Its container is a hash
-    table until it holds over ``BURST`` phrases; then it bursts into a level of
-    its own with one container for each second word.
+    The first level has an entry for each block of first words. Its container is
+    a hash table until it holds over ``BURST`` phrases; then it bursts into a
+    level of its own with one container for each first word, and that of a
+    frequent word later into one for each second word.
     """
 
     def __init__(self, level: int = 0) -> None:
@@ -27,11 +29,11 @@ class PhraseTrie:
 
     def add(self, phrases: np.ndarray, counts: np.ndarray) -> None:
         """Add counts of distinct phrases in ascending order."""
-        word = phrases >> WORD_BITS * (LAST_LEVEL - self._level)
-        edges = [*np.flatnonzero(np.diff(word, prepend=-1)).tolist(), len(word)]
+        shift = LEVELS[self._level]
+        edges = [*np.flatnonzero(np.diff(phrases >> shift, prepend=-1)).tolist(), len(phrases)]
         keys, times = phrases.tolist(), counts.tolist()
         for start, end in pairwise(edges):
-            place = keys[start] >> WORD_BITS * (LAST_LEVEL - self._level)
+            place = keys[start] >> shift
             below = self._below.get(place)
             if below is None:
                 self._below[place] = dict(zip(keys[start:end], times[start:end]))
@@ -45,7 +47,7 @@ class PhraseTrie:
                 for phrase, count in zip(keys[start:end], times[start:end]):
                     below[phrase] = below.get(phrase, 0) + count
                 self.phrases += len(below)
-                if len(below) > BURST and self._level + 1 < LAST_LEVEL:
+                if len(below) > BURST and self._level + 1 < len(LEVELS):
                     deeper = PhraseTrie(self._level + 1)
                     deeper.add(*_sorted([below]))
                     self._below[place] = deeper
@@ -77,7 +79,7 @@ def _size(below: dict[int, int] | PhraseTrie) -> int:
 
 def _sorted(containers: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray]:
     total = sum(map(len, containers))
-    phrases = np.fromiter((phrase for held in containers for phrase in held), np.int64, total)
-    counts = np.fromiter((count for held in containers for count in held.values()), np.int64, total)
+    phrases = np.fromiter(chain.from_iterable(containers), np.int64, total)
+    counts = np.fromiter(chain.from_iterable(held.values() for held in containers), np.int64, total)
     order = np.argsort(phrases)
     return phrases[order], counts[order]

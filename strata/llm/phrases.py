@@ -10,6 +10,7 @@ phrase have met. Scores then come from joins among the frequent phrases.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,10 +25,10 @@ from strata.llm.rolling import mix
 from strata.storage import materialize
 
 #: Phrases held in a task's tries, and distinct words they may use.
-MOST_PHRASES = 1_500_000
+MOST_PHRASES = 1_000_000
 MOST_WORDS = 400_000
 #: Bytes of text taken apart at once, and text behind one prefix partition.
-SLICE = 1 << 22
+SLICE = 1 << 20
 PARTITION_BYTES = 1 << 24
 #: Bytes between the pieces of a text become full stops, tabs become spaces.
 PIECES = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
@@ -39,11 +40,18 @@ class _WordIds(dict):
 
     def __init__(self) -> None:
         super().__init__({b".": 0})
+        self._hashes = np.zeros(0, np.uint64)
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self)
         return number
 
+    def hashes(self) -> np.ndarray:
+        """Hashes of all words, by id."""
+        new = map(xxhash.xxh64_intdigest, islice(self, len(self._hashes), None))
+        self._hashes = np.append(self._hashes, np.fromiter(new, np.uint64, len(self) - len(self._hashes)))
+        return self._hashes
+
 
 def _slices(texts: list[bytes]) -> Iterator[bytes]:
     """All texts with a break after each, in slices that end between words."""
@@ -72,22 +80,22 @@ def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate(phrases), return_counts=True)
 
 
-def _runs(lang: str, phrases: np.ndarray, counts: np.ndarray, words: list[bytes], parts: int) -> pa.RecordBatch:
+def _runs(lang: str, phrases: np.ndarray, counts: np.ndarray, words: _WordIds, parts: int) -> pa.RecordBatch:
     """One row for each prefix partition: its phrases in order, a line each, and their counts."""
     mask = (1 << WORD_BITS) - 1
     ids = [phrases >> 2 * WORD_BITS, (phrases >> WORD_BITS) & mask, phrases & mask]
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    hashes = words.hashes()
     part = mix(hashes[ids[0]] * np.uint64(0x9E3779B97F4A7C15) + hashes[ids[1]]) % np.uint64(parts)
-    texts = pa.array([b"", *[b" " + word for word in words[1:]]], pa.large_binary())
+    bare = pa.array([b"", *islice(words, 1, None)], pa.large_binary())
     rank = np.empty(len(words), np.int64)
-    rank[pc.sort_indices(texts).to_numpy()] = np.arange(len(words))
+    rank[pc.sort_indices(bare).to_numpy()] = np.arange(len(words))
     order = np.lexsort([rank[ids[2]], rank[ids[1]], rank[ids[0]], part])
     part = part[order]
     starts = np.flatnonzero(np.diff(part, prepend=part[:1] + np.uint64(1)))
-    bare = pa.array([b"", *words[1:]], pa.large_binary())
-    columns = [bare.take(pa.array(ids[0][order])), *[texts.take(pa.array(i[order])) for i in ids[1:]]]
-    end = pa.scalar(b"\n", pa.large_binary())
-    lines = pc.binary_join_element_wise(*columns, end, pa.scalar(b"", pa.large_binary()))
+    space, end, nothing = (pa.scalar(mark, pa.large_binary()) for mark in (b" ", b"\n", b""))
+    later = pc.if_else(pc.equal(bare, nothing), nothing, pc.binary_join_element_wise(space, bare, nothing))
+    columns = [held.take(pa.array(i[order])) for held, i in zip((bare, later, later), ids)]
+    lines = pc.binary_join_element_wise(*columns, end, nothing)
     offsets = np.frombuffer(lines.buffers()[1], np.int64)[lines.offset : lines.offset + len(lines) + 1]
     data, times = lines.buffers()[2], counts[order].astype("<i8")
     ends = [*starts[1:].tolist(), len(part)]
@@ -108,12 +116,11 @@ def _count_phrases(parts: int):
         ids, tries = _WordIds(), {}
 
         def spill(most_left: int) -> Iterator[pa.RecordBatch]:
-            words = list(ids)
             for lang, trie in sorted(tries.items(), key=lambda item: -item[1].phrases):
                 others = sum(other.phrases for other in tries.values()) - trie.phrases
                 phrases, counts = trie.take(max(0, most_left - others))
                 if len(phrases):
-                    yield _runs(lang, phrases, counts, words, parts)
+                    yield _runs(lang, phrases, counts, ids, parts)
 
         for batch in batches:
             langs = batch["lang"].to_pylist()
@@ -136,7 +143,7 @@ def _count_phrases(parts: int):
                     before = numbers[-2:]
                     tries.setdefault(lang, PhraseTrie()).add(*_counted(numbers))
                     if sum(trie.phrases for trie in tries.values()) > MOST_PHRASES:
-                        yield from spill(MOST_PHRASES // 2)
+                        yield from spill(MOST_PHRASES // 4)
         yield from spill(0)
 
     return count

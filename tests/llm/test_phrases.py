@@ -101,18 +101,19 @@ def test_small_memory_gives_the_same_counts(monkeypatch):
 
 def test_trie_bursts_and_gives_up_whole_subtrees(monkeypatch):
     monkeypatch.setattr(phrase_trie, "BURST", 8)
+    shift = phrase_trie.LEVELS[0]
     rnd = np.random.default_rng(1)
     trie, wanted, taken = PhraseTrie(), Counter(), Counter()
     for _ in range(40):
-        words = rnd.integers(1, 9, (30, 3))
+        words = rnd.integers(1, 9, (30, 3)) * [64, 1, 1]
         packed = (words[:, 0] << 2 * WORD_BITS) | (words[:, 1] << WORD_BITS) | words[:, 2]
         wanted.update(packed.tolist())
         trie.add(*np.unique(packed, return_counts=True))
         if trie.phrases > 200:
             phrases_out, counts = trie.take(100)
             assert trie.phrases <= 100 and (np.diff(phrases_out) > 0).all()
-            left = {phrase >> 2 * WORD_BITS for held in trie._containers() for phrase in held}
-            assert not left & set((phrases_out >> 2 * WORD_BITS).tolist())
+            left = {phrase >> shift for held in trie._containers() for phrase in held}
+            assert not left & set((phrases_out >> shift).tolist())
             taken.update(dict(zip(phrases_out.tolist(), counts.tolist())))
     taken.update(dict(zip(*(column.tolist() for column in trie.take(0)))))
     assert trie.phrases == 0 and taken == wanted
