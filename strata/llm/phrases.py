@@ -9,7 +9,7 @@ phrase have met. Scores then come from joins among the frequent phrases.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -25,8 +25,8 @@ from strata.llm.rolling import mix
 from strata.storage import materialize
 
 #: Phrases held in a task's tries, and distinct words they may use.
-MOST_PHRASES = 1_000_000
-MOST_WORDS = 400_000
+MOST_PHRASES = 500_000
+MOST_WORDS = 200_000
 #: Bytes of text taken apart at once, and text behind one prefix partition.
 SLICE = 1 << 20
 PARTITION_BYTES = 1 << 24
@@ -53,15 +53,21 @@ class _WordIds(dict):
         return self._hashes
 
 
-def _slices(texts: list[bytes]) -> Iterator[bytes]:
-    """All texts with a break after each, in slices that end between words."""
-    data = b"\n".join([*texts, b""]).lower().translate(PIECES).replace(b".", b" . ")
-    start = 0
-    while start < len(data):
-        end = data.find(b" ", start + SLICE)
-        end = len(data) if end < 0 else end
-        yield data[start:end]
-        start = end
+def _slices(texts: Iterable[bytes]) -> Iterator[bytes]:
+    """All texts with a break after each, in slices of a good megabyte that end between words."""
+    held: list[bytes] = []
+    size = 0
+    for text in texts:
+        start = 0
+        while start >= 0:
+            end = text.find(b" ", start + SLICE)
+            held.append(text[start:end] if end >= 0 else text[start:] + b"\n")
+            size += len(held[-1])
+            start = end
+            if size >= SLICE:
+                yield b"".join(held).lower().translate(PIECES).replace(b".", b" . ")
+                held, size = [], 0
+    yield b"".join(held).lower().translate(PIECES).replace(b".", b" . ")
 
 
 def _counted(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,13 +129,10 @@ def _count_phrases(parts: int):
                     yield _runs(lang, phrases, counts, ids, parts)
 
         for batch in batches:
-            langs = batch["lang"].to_pylist()
-            texts: dict[str, list[bytes]] = {}
-            for lang, text in zip(langs, batch["text"].to_pylist()):
-                texts.setdefault(lang, []).append(text)
-            for lang, of_lang in texts.items():
+            for lang in batch["lang"].unique().to_pylist():
+                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
                 before = np.zeros(2, np.int64)
-                for part in _slices(of_lang):
+                for part in _slices(text.as_py() for text in texts):
                     if len(ids) > MOST_WORDS:
                         yield from spill(0)
                         # The two words before this slice keep their ids.
