@@ -29,7 +29,7 @@ MOST_PHRASES = 500_000
 MOST_WORDS = 200_000
 #: Bytes of text taken apart at once, and text behind one prefix partition.
 SLICE = 1 << 20
-PARTITION_BYTES = 1 << 24
+PARTITION_BYTES = 1 << 22
 #: Bytes between the pieces of a text become full stops, tabs become spaces.
 PIECES = bytes.maketrans(b",;:!?\n\v\f\r\t", b"......... ")
 RUN = "lang string, part long, phrases binary, counts binary"
@@ -148,6 +148,7 @@ def _count_phrases(parts: int):
                     if sum(trie.phrases for trie in tries.values()) > MOST_PHRASES:
                         yield from spill(MOST_PHRASES // 4)
         yield from spill(0)
+        pa.default_memory_pool().release_unused()
 
     return count
 
