@@ -138,14 +138,13 @@ def sale_version_history(raw: RawTables) -> DataFrame:
 HISTORY_ATTRIBUTES = ("name", "sex", "birth_date", "city", "state", "signup_date")
 
 
-def customer_history(raw: RawTables) -> DataFrame:
-    """Slowly changing history (type 2) of each customer's cleaned attributes.
+def customer_versions(raw: RawTables) -> DataFrame:
+    """Versions of each customer's cleaned attributes, numbered from 1 in load order.
 
     Valid raw rows, verbatim repeats collapsed, are taken in arrival order per
     customer; a new version starts whenever the trimmed attributes differ from
-    the previous row (NULL equals NULL). ``valid_to`` is the next version's
-    ``valid_from``; the last version is current and equals the customer's clean
-    record. Rows are numbered with ``number_within_key`` and neighbours matched by
+    the previous row (NULL equals NULL). Adds ``valid_from``, ``version`` and
+    ``version_count``. Rows are numbered with ``number_within_key`` and neighbours matched by
     joins on (customer, number), unique pairs, so one customer with very many
     rows is not handled by a single task.
     """
@@ -178,16 +177,25 @@ def customer_history(raw: RawTables) -> DataFrame:
         .where(~F.col("_same"))
         .select("customer_id", *HISTORY_ATTRIBUTES, F.col("ingested_at").alias("valid_from"), "_arrival")
     )
-    versions = number_within_key(starts, "customer_id", ["_arrival"], "_version")
+    return number_within_key(starts, "customer_id", ["_arrival"], "version").drop("_arrival")
+
+
+def customer_history(raw: RawTables) -> DataFrame:
+    """Slowly changing history (type 2) of each customer's cleaned attributes.
+
+    ``valid_to`` is the next version's ``valid_from``; the last version is
+    current and equals the customer's clean record.
+    """
+    versions = customer_versions(raw)
     following = versions.select(
-        "customer_id", (F.col("_version") - 1).alias("_version"), F.col("valid_from").alias("valid_to")
+        "customer_id", (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to")
     )
-    return versions.join(following, ["customer_id", "_version"], "left").select(
+    return versions.join(following, ["customer_id", "version"], "left").select(
         "customer_id",
         *HISTORY_ATTRIBUTES,
         "valid_from",
         "valid_to",
-        (F.col("_version") == F.col("_version_count")).alias("is_current"),
+        (F.col("version") == F.col("version_count")).alias("is_current"),
     )
 
 

@@ -101,7 +101,7 @@ def _sale_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def _support_columns(rows: DataFrame) -> DataFrame:
+def _support_columns(rows: DataFrame, *more: str) -> DataFrame:
     return rows.where(F.col("issue_type").isNotNull()).select(
         F.col("ticket_id").cast("bigint").alias("ticket_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
@@ -109,6 +109,7 @@ def _support_columns(rows: DataFrame) -> DataFrame:
         F.trim("issue_type").alias("issue_type"),
         F.col("resolution_minutes"),
         F.col("satisfaction"),
+        *more,
     )
 
 
@@ -134,11 +135,11 @@ def clean_sales(raw: RawTables, customers: DataFrame | None = None) -> DataFrame
     return _sale_columns(latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi"))
 
 
-def clean_support(raw: RawTables, customers: DataFrame | None = None) -> DataFrame:
-    """Latest interactions of clean customers with an issue type, text trimmed."""
+def clean_support(raw: RawTables, customers: DataFrame | None = None, *more: str) -> DataFrame:
+    """Latest interactions of clean customers with an issue type, text trimmed; ``more`` names raw columns to keep."""
     known = _known_customers(clean_customer_ids(raw) if customers is None else customers)
     latest = latest_valid_tickets(raw)
-    return _support_columns(latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi"))
+    return _support_columns(latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi"), *more)
 
 
 def orphan_sales(raw: RawTables, customers: DataFrame | None = None) -> DataFrame:

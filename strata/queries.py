@@ -9,12 +9,13 @@ and returns a DataFrame. Nothing is collected; callers decide how to act.
 from __future__ import annotations
 
 import dataclasses
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.feeds import FEEDS
 from strata.operators.counts import row_counts
-from strata.plans import audits, cleaning, display, landing, marts, publish, quality
+from strata.plans import audits, cleaning, customers, display, landing, marts, products, publish, quality
 from strata.plans.marts import CleanTables
 from strata.plans.publish import Warehouse
 from strata.sources.tables import (
@@ -320,6 +321,55 @@ def approx_amount_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return marts.approx_amount_quantiles(_clean(spark, folder))
 
 
+# Customers and products over time --------------------------------------------
+
+
+def customer_history_as_of(
+    spark: SparkSession, folder: str, as_of: dt.datetime = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Each customer's cleaned attributes as of a load time."""
+    return customers.customer_history_as_of(raw_tables(spark, folder), as_of)
+
+
+def point_in_time_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Each clean sale with the city and state its customer had when buying."""
+    raw = raw_tables(spark, folder)
+    return customers.point_in_time_sales_fact(clean_tables(raw).sales, raw)
+
+
+def customer_identity_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Save which person each customer id belongs to, and total every person's sales and support."""
+    clean = _clean_once(raw_tables(spark, folder))
+    people = _saved(customers.customer_people(clean.customers), "clean", "customer_people")
+    return customers.person_totals(people, clean)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers per month after the first purchase, by month of first purchase."""
+    return customers.customer_cohort_retention(_clean(spark, folder).sales)
+
+
+def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every buyer's recency, frequency and revenue, each scored from 1 to 5."""
+    return customers.customer_rfm_scores(_clean(spark, folder).sales)
+
+
+def support_backlog_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Support load per issue type and load month."""
+    return customers.support_backlog_by_month(cleaning.clean_support(raw_tables(spark, folder), None, "ingested_at"))
+
+
+def product_spelling_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product text of the clean sales with its standard spelling."""
+    return products.product_spelling_map(_clean(spark, folder).sales)
+
+
+def products_also_bought(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product the five others that most of its customers also bought."""
+    sales = _saved(_clean(spark, folder).sales, "clean", "clean_sales")
+    return products.products_also_bought(sales, products.product_spelling_map(sales))
+
+
 # Raw-layer checks and audits -------------------------------------------------
 
 
