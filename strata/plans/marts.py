@@ -80,6 +80,15 @@ def support_fact(clean: CleanTables, issues: DataFrame | None = None) -> DataFra
     )
 
 
+# How each report is read. A saved table keeps no order, so reports are sorted
+# when they are read, ascending with NULLs first.
+REPORT_ORDER = {
+    "monthly_product_sales": ["year", "month", "product"],
+    "customer_ranking": ["revenue_rank", "customer_id"],
+    "support_summary": ["issue_type", "channel"],
+}
+
+
 def monthly_product_sales(clean: CleanTables) -> DataFrame:
     """Sales, units, exact revenue and mean sale amount per calendar month and product.
 
@@ -87,17 +96,13 @@ def monthly_product_sales(clean: CleanTables) -> DataFrame:
     sale, not per unit (DECIMAL(14,6), rounded half up).
     """
     s = clean.sales
-    return (
-        s.groupBy(
-            F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), F.col("product")
-        )
-        .agg(
-            F.count(F.lit(1)).alias("sale_count"),
-            F.sum("quantity").alias("item_count"),
-            F.sum("amount").alias("revenue"),
-            F.avg("amount").alias("avg_amount"),
-        )
-        .orderBy("year", "month", "product")
+    return s.groupBy(
+        F.year("sale_date").alias("year"), F.month("sale_date").alias("month"), F.col("product")
+    ).agg(
+        F.count(F.lit(1)).alias("sale_count"),
+        F.sum("quantity").alias("item_count"),
+        F.sum("amount").alias("revenue"),
+        F.avg("amount").alias("avg_amount"),
     )
 
 
@@ -126,7 +131,7 @@ def customer_ranking(clean: CleanTables) -> DataFrame:
     ranked = rank_desc(ranked_input, "revenue", "revenue_rank")
     return ranked.select(
         "customer_id", "name", "state", "sale_count", "revenue", "avg_amount", "revenue_rank"
-    ).orderBy("revenue_rank", "customer_id")
+    )
 
 
 def support_summary(clean: CleanTables) -> DataFrame:
@@ -134,14 +139,10 @@ def support_summary(clean: CleanTables) -> DataFrame:
 
     A NULL channel is its own group; means skip NULLs and are NULL when all are.
     """
-    return (
-        clean.support.groupBy("issue_type", "channel")
-        .agg(
-            F.count(F.lit(1)).alias("ticket_count"),
-            F.avg("resolution_minutes").alias("avg_resolution_minutes"),
-            F.avg("satisfaction").alias("avg_satisfaction"),
-        )
-        .orderBy(F.col("issue_type").asc_nulls_first(), F.col("channel").asc_nulls_first())
+    return clean.support.groupBy("issue_type", "channel").agg(
+        F.count(F.lit(1)).alias("ticket_count"),
+        F.avg("resolution_minutes").alias("avg_resolution_minutes"),
+        F.avg("satisfaction").alias("avg_satisfaction"),
     )
 
 

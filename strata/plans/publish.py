@@ -1,9 +1,9 @@
 """Publishing: layer databases, table replacement, views, and whole-layer jobs.
 
-Tables are saved as external Parquet tables at ``<root>/<layer>/<name>`` inside
+Tables are saved as external Parquet tables under ``<root>/<layer>/<name>`` inside
 one database per layer (``<prefix>_raw``, ``<prefix>_clean``, ``<prefix>_mart``).
-Replacing a table overwrites it; it is not atomic, and a failed run is repaired
-by running again from the raw tables.
+Each table is replaced as a whole once its new rows are written: after a stopped
+run every table holds its old or its new rows, and running again finishes the work.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from strata.operators.counts import row_counts
 from strata.plans import cleaning, display, marts, quality
 from strata.plans.marts import CleanTables
 from strata.sources.tables import RawTables
+from strata.storage import replace_whole
 
 # Names of the saved clean inputs of the mart layer.
 CLEAN_INPUTS = ("clean_customers", "clean_sales", "clean_support")
@@ -69,10 +70,10 @@ def ensure_layer(spark: SparkSession, wh: Warehouse, layer: str) -> str:
 
 
 def replace_table(df: DataFrame, wh: Warehouse, layer: str, name: str) -> str:
-    """Overwrite (or create) the layer table ``name`` with ``df``; returns its qualified name."""
+    """Replace (or create) the layer table ``name`` with ``df``; returns its qualified name."""
     ensure_layer(df.sparkSession, wh, layer)
     qualified = wh.table(layer, name)
-    df.write.mode("overwrite").format("parquet").option("path", wh.location(layer, name)).saveAsTable(qualified)
+    replace_whole(df, qualified, wh.location(layer, name))
     return qualified
 
 

@@ -114,6 +114,10 @@ def _saved(df: DataFrame, layer: str, name: str) -> DataFrame:
     return df.sparkSession.table(publish.replace_table(df, fresh_warehouse(df.sparkSession, name), layer, name))
 
 
+def _saved_report(df: DataFrame, name: str) -> DataFrame:
+    return _saved(df, "mart", name).orderBy(*marts.REPORT_ORDER[name])
+
+
 def silver_customer_dim(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the clean layer's table of this name and return it."""
     return _saved(display.customer_display_dim(cleaning.clean_customers(raw_tables(spark, folder))), "clean", "silver_customer_dim")
@@ -228,18 +232,18 @@ def gold_support_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_product_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the mart layer's table of this name and return it."""
-    return _saved(marts.monthly_product_sales(_clean(spark, folder)), "mart", "monthly_product_sales")
+    """Replace the mart layer's report of this name and return it sorted."""
+    return _saved_report(marts.monthly_product_sales(_clean(spark, folder)), "monthly_product_sales")
 
 
 def customer_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the mart layer's table of this name and return it."""
-    return _saved(marts.customer_ranking(_clean(spark, folder)), "mart", "customer_ranking")
+    """Replace the mart layer's report of this name and return it sorted."""
+    return _saved_report(marts.customer_ranking(_clean(spark, folder)), "customer_ranking")
 
 
 def support_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the mart layer's table of this name and return it."""
-    return _saved(marts.support_summary(_clean(spark, folder)), "mart", "support_summary")
+    """Replace the mart layer's report of this name and return it sorted."""
+    return _saved_report(marts.support_summary(_clean(spark, folder)), "support_summary")
 
 
 def customer_360(spark: SparkSession, folder: str) -> DataFrame:

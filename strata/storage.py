@@ -49,3 +49,25 @@ def materialize(df: DataFrame) -> DataFrame:
 def new_work_area(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/strata-work/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def replace_whole(df: DataFrame, table: str, root: str) -> None:
+    """Make ``df`` the content of a catalog table, as a whole or not at all.
+
+    The rows go to a new folder under ``root`` first; only when all of them are
+    written does the table point there. A reader finds the old rows or the new
+    ones, a stopped run leaves the old ones, and ``df`` may read the table that
+    it replaces. Only if the columns change is the table registered anew, and so
+    missing for a moment. Folders of earlier contents stay, for readers that
+    began before; removing them is the owner's choice.
+    """
+    spark = df.sparkSession
+    path = f"{root}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    if spark.catalog.tableExists(table):
+        if spark.table(table).schema.simpleString() == df.schema.simpleString():
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path, "parquet", df.schema)
