@@ -138,6 +138,19 @@ def _next_generation(spark: SparkSession, target: FeedTarget, state: FeedState)
     return state.generation + 1
 
 
+def retired_folders(spark: SparkSession, target: FeedTarget) -> list[str]:
+    """Table and checkpoint folders that no load needs any more, once the newest generation is complete.
+
+    The library does not remove them: queries that began before a reload may
+    still read them, and how long they are kept is the owner's choice.
+    """
+    state = feed_state(spark, target)
+    if not state.complete:
+        return []
+    old = [generation for generation in _generations(spark, target) if generation < state.generation]
+    return [folder for generation in old for folder in (target.checkpoint(generation), target.location(generation))]
+
+
 def _check_pair(state: FeedState, target: FeedTarget) -> None:
     if state.has_table and not state.has_checkpoint:
         raise FeedStateError(f"{target.table} exists but its checkpoint does not; refusing to load")

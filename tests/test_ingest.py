@@ -101,6 +101,8 @@ def test_full_reload_loads_each_file_once(loader):
     loader.load([SALES])
     report = ingest.full_reload(loader.spark, loader.landing, SALES, loader.target(SALES))
     assert report.row_count == 13 and report.generation == 2
+    retired = ingest.retired_folders(loader.spark, loader.target(SALES))
+    assert retired == [loader.target(SALES).checkpoint(1), loader.target(SALES).location(1)]
 
 
 def test_load_once_starts_over_after_a_failed_first_load(loader):

@@ -6,6 +6,7 @@ import pytest
 
 from strata import queries
 from strata.operators.numbering import rank_desc
+from strata.plans import marts
 
 
 def plan_of(df) -> str:
@@ -17,7 +18,12 @@ def plan_of(df) -> str:
     ["clean_sales", "customer_360", "monthly_product_sales", "support_summary", "duplicate_load_audit", "invalid_field_report"],
 )
 def test_no_python_and_no_single_partition(spark, sf001, name):
-    plan = plan_of(getattr(queries, name)(spark, sf001))
+    if name in marts.REPORT_ORDER:  # the query returns the saved report, so look at how that is made
+        clean = queries.clean_tables(queries.raw_tables(spark, sf001))
+        plan = plan_of(getattr(marts, name)(clean))
+        assert "HashAggregate" in plan
+    else:
+        plan = plan_of(getattr(queries, name)(spark, sf001))
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     assert "SinglePartition" not in plan
 
