@@ -61,13 +61,21 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents dealt to 24 shards of near-equal bytes, with their place in the shard."""
-    sharded = balanced_shards(_table(spark, folder, "documents"), shards=24, overhead=8)
+    """All documents dealt to 24 shards of near-equal bytes, equal texts together, with their place in the shard.
+
+    Sizes and checksums are taken first; no text is shuffled.
+    """
     text = F.coalesce("text", F.lit(""))
-    return sharded.select(
+    records = _table(spark, folder, "documents").select(
         "doc_id",
         (F.octet_length(text).cast("long") + 8).alias("size"),
         F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_key"),
+    )
+    return balanced_shards(records, key="text_key", weight="size", shards=24).select(
+        "doc_id",
+        "size",
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         "slot",
@@ -85,6 +93,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document when every 400-byte string that occurs twice in the corpus is removed."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
+    left = F.make_valid_utf8(F.col("kept").cast("string"))
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda total, x: total + x["end"] - x["start"])
     return remove_repeats(docs, least=400).select(
         "doc_id",
@@ -92,6 +101,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         length.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        left.alias("text"),
     )
 
 

@@ -168,16 +168,22 @@ def repeated_spans(docs: DataFrame, least: int = 400) -> DataFrame:
     return whole.select("doc_id", "start", "end").unionByName(edges)
 
 
-def _without(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        removed, kept = [], []
-        for text, spans in zip(batch["text"], batch.pop("_spans")):
-            data = _bytes(text)
-            spans = _merge([(s["start"], s["end"]) for s in spans]) if spans is not None else []
-            cuts = [0, *(at for span in spans for at in span), len(data)]
-            removed.append([{"start": start, "end": end} for start, end in spans])
-            kept.append(b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
-        yield batch.assign(removed=removed, kept=kept)
+def _spans_by_document(docs: DataFrame, least: int) -> DataFrame:
+    """Each row of ``docs`` as ``record``, with its ``text`` and the ``spans`` to look at."""
+    spans = repeated_spans(docs, least).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    whole = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("record")
+    return docs.select("doc_id", whole).join(spans, "doc_id", "left").select("record", "record.text", "spans")
+
+
+def _without(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+    removed, kept = [], []
+    for text, found in zip(texts, spans):
+        data = _bytes(text)
+        runs = _merge([(s["start"], s["end"]) for s in found]) if found is not None else []
+        cuts = [0, *(at for run in runs for at in run), len(data)]
+        removed.append([{"start": start, "end": end} for start, end in runs])
+        kept.append(b"".join(data[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
+    return pd.DataFrame({"removed": removed, "kept": kept})
 
 
 def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
@@ -187,15 +193,46 @@ def remove_repeats(docs: DataFrame, least: int = 400) -> DataFrame:
     (the other bytes of the UTF-8 text; an edge may cut a character). Every
     copy of a passage goes, as all are judged on the input. A null text counts
     as empty. An empty table stays empty; columns named like the new ones are
-    replaced.
+    replaced, all others are kept.
     """
     docs = docs.drop("removed", "kept")
-    spans = (
-        repeated_spans(docs, least).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    )
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return (
-        docs.join(spans, "doc_id", "left")
-        .select(*[F.col(f"`{c}`") for c in docs.columns], "_spans")
-        .mapInPandas(_without, f"{schema}, removed {SPANS}, kept binary")
-    )
+    without = F.pandas_udf(_without, f"removed {SPANS}, kept binary")
+    cut = _spans_by_document(docs, least).select("record", without("text", "spans").alias("cut"))
+    return cut.select("record.*", "cut.*")
+
+
+def cut_words(text: str, spans: list[tuple[int, int]], words: int) -> str:
+    """``text`` without those runs of bytes that hold at least ``words`` whole words.
+
+    Words that a run covers in part stay, so no word is damaged or joined to another.
+    """
+    data, kept, at = _bytes(text), [], 0
+    for start, end in _merge(spans):
+        while 0 < start < end and not data[start - 1 : start].isspace():
+            start += 1
+        while start < end < len(data) and not data[end : end + 1].isspace():
+            end -= 1
+        if len(data[start:end].split()) >= words:
+            kept.append(data[at:start])
+            at = end
+    return b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
+
+
+def drop_repeated_passages(docs: DataFrame, words: int = 51, least: int = 200) -> DataFrame:
+    """``docs`` without passages of ``words`` words or more that occur elsewhere in the corpus.
+
+    Passages are found as runs of repeated strings of ``least`` bytes, so those
+    of fewer bytes stay: 99 of 100 runs of 51 words in western languages have
+    over 240. Every copy of a passage goes, and whole words only; all else in a
+    text stays as it is. Documents with nothing left but white space go, if
+    anything was cut. All columns are kept.
+    """
+
+    @F.pandas_udf("string")
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        pairs = zip(texts, spans)
+        return pd.Series([t if s is None else cut_words(t, [(x["start"], x["end"]) for x in s], words) for t, s in pairs])
+
+    left = _spans_by_document(docs, least).withColumn("left", F.when(F.col("spans").isNull(), F.col("text")).otherwise(cut("text", "spans")))
+    empty = F.col("spans").isNotNull() & ~F.coalesce(F.col("left").rlike(r"\S"), F.lit(False))
+    return left.where(~empty).select(F.col("record").withField("text", F.col("left")).alias("record")).select("record.*")

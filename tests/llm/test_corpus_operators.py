@@ -22,7 +22,7 @@ from strata.llm.minhash import near_duplicates
 from strata.llm.mixing import mix_sources, plan_mix
 from strata.llm.packing import WordTokenizer, default_tokenizer, pack_documents, pack_lengths
 from strata.llm.quality import fit_quality, score_quality
-from strata.llm.repeated_spans import remove_repeats
+from strata.llm.repeated_spans import cut_words, drop_repeated_passages, remove_repeats
 from strata.llm.shards import balanced_shards
 from strata.llm.url_filter import filter_captures
 from strata.llm.vector_links import link_vectors
@@ -127,15 +127,34 @@ def test_repeated_spans_equal_brute_force(docs, texts, least):
         assert bytes(row.kept) == bytes(c for c, gone in zip(d, covered) if not gone)
 
 
-def test_shards_are_even_and_gapless(docs, texts):
-    rows = balanced_shards(docs, shards=4).select("doc_id", "text", "shard", "slot").collect()
-    size, slots = Counter(), defaultdict(list)
+def _records(docs):
+    text = F.coalesce("text", F.lit(""))
+    # Columns named like the operator's own helpers come back unchanged.
+    return docs.select("doc_id", "text", F.xxhash64(text).alias("text_key"), (F.octet_length(text) + 8).alias("size"), *[F.lit("x").alias(name) for name in ("part", "home", "record", "key", "slot")])
+
+
+def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
+    rows = balanced_shards(_records(docs), key="text_key", weight="size", shards=4).collect()
+    size, slots, homes = Counter(), defaultdict(list), defaultdict(set)
     for row in rows:
-        size[row.shard] += len((row.text or "").encode()) + 8
+        size[row.shard] += row.size
         slots[row.shard].append(row.slot)
-    assert {r.doc_id: r.text for r in rows} == texts
+        homes[row.text or ""].add(row.shard)
+        assert (row.part, row.home, row.record, row.key) == ("x", "x", "x", "x")
+    assert {r.doc_id: r.text for r in rows} == texts and len(rows) == len(texts)
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
-    assert max(size.values()) - min(size.values()) <= 2 * max(len((t or "").encode()) for t in texts.values())
+    assert all(len(shards) == 1 for shards in homes.values())
+    largest = max(len((t or "").encode()) + 8 for t in texts.values())
+    rest = sorted(size.values())[:3]  # one text is larger than a shard and has one to itself
+    assert max(size.values()) == largest and max(rest) <= 1.05 * min(rest)
+
+
+def test_shards_with_a_third_of_equal_rows(spark):
+    rows = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, "").otherwise(F.repeat(F.col("id").cast("string"), 20)).alias("text"))
+    found = balanced_shards(_records(rows), key="text_key", weight="size", shards=8).groupBy("shard").agg(F.sum("size").alias("size"), F.count("*").alias("rows"), F.max("slot").alias("last")).collect()
+    sizes = [row.size for row in found]
+    assert len(found) == 8 and max(sizes) <= 1.02 * min(sizes)
+    assert sum(row.rows for row in found) == 30_000 and all(row.last == row.rows - 1 for row in found)
 
 
 def test_mix_meets_targets_and_repeats(docs, texts):
@@ -284,6 +303,35 @@ def test_url_lists_apply_as_of_the_fetch_time(spark):
 
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
-    results = [near_duplicates(none), remove_repeats(none), balanced_shards(none), plan_mix(none), edit_resistance(none)]
+    results = [near_duplicates(none), remove_repeats(none), balanced_shards(_records(none), key="text_key", weight="size"), plan_mix(none), edit_resistance(none)]
     results.append(pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_cut_passages_leave_whole_words():
+    text = "héllo one two three four world \ufffd end"
+    data = text.encode()
+    at = lambda part: data.index(part.encode())
+    # The run starts within "héllo" and ends within "world".
+    run = [(at("llo"), at("rld"))]
+    assert cut_words(text, run, 4) == "héllo  world \ufffd end"
+    assert cut_words(text, run, 5) == text
+    assert cut_words(text, [(0, len(data))], 3) == ""
+    assert cut_words("a" * 50, [(3, 20)], 1) == "a" * 50
+
+
+def test_repeated_passages_are_dropped_and_all_else_stays(spark):
+    rnd = random.Random(9)
+    word = lambda: "".join(rnd.choices("abcdefgh", k=6))
+    prose = lambda n: " ".join(word() for _ in range(n))
+    long, short = prose(60), prose(45)
+    rows = [(n, f"{prose(30)} {long} {prose(20)}\ufffd", "x", "x", "x") for n in range(4)]
+    rows += [(n, f"{prose(30)} {short} {prose(20)}", "x", "x", "x") for n in range(4, 8)]
+    rows += [(8, None, "x", "x", "x"), (9, "", "x", "x", "x"), (10, long, "x", "x", "x"), (11, prose(3000), "x", "x", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string, left string, record string").repartition(3)
+    found = {row.doc_id: row for row in drop_repeated_passages(docs).collect()}
+    assert sorted(found) == [*range(10), 11]
+    for number, text, *_ in rows:
+        if number != 10:
+            assert found[number].text == (text.replace(long, "") if number < 4 else text)
+            assert tuple(found[number])[2:] == ("x", "x", "x")
