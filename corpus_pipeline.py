@@ -14,7 +14,7 @@ from strata.llm.minhash import near_duplicates
 from strata.llm.mixing import mix_sources
 from strata.llm.packing import default_tokenizer, pack_documents
 from strata.llm.quality import KEEP_SCORE, fit_quality, score_quality
-from strata.llm.repeated_spans import remove_repeats
+from strata.llm.repeated_spans import drop_repeated_passages
 from strata.storage import new_work_area
 
 
@@ -30,16 +30,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
     return docs.join(kept, "doc_id", "leftsemi").select(*docs.columns)
 
 
-def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur elsewhere; documents with nothing left go.
-
-    A character cut in half at the edge of a passage goes with it, as do
-    replacement characters elsewhere in that text.
-    """
-    cut = remove_repeats(docs, least=400)
-    whole = F.size("removed") == 0
-    text = F.when(whole, F.col("text")).otherwise(F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
-    left = cut.withColumn("text", text).where(whole | (F.octet_length("kept") > 0))
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Cut passages of more than 50 words that occur elsewhere; documents with nothing left go."""
+    left = drop_repeated_passages(docs, words=51)
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
@@ -56,7 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 STAGES = [
     ("quality", keep_good_documents),
     ("near_duplicates", keep_one_of_near_duplicates),
-    ("repeated_passages", drop_repeated_passages),
+    ("repeated_passages", cut_repeated_passages),
     ("mix", mix_by_source),
     ("pack", pack_sequences),
 ]
