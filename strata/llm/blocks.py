@@ -1,7 +1,10 @@
-"""Deal the pairs of large groups out to tasks of bounded size."""
+"""Deal the pairs of large groups out to tasks of bounded size, and batches to slices."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,3 +27,10 @@ def block_pairs(rows: DataFrame, keys: list[str], row_id: str, block_rows: int)
         .withColumn("high_block", F.greatest("block", "other"))
         .drop("blocks", "other")
     )
+
+
+def slices(batches: Iterable[pd.DataFrame], rows: int = 256) -> Iterator[pd.DataFrame]:
+    """The same rows in smaller frames, so that what a task derives from them stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows].reset_index(drop=True)

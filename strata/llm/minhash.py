@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.blocks import block_pairs
+from strata.llm.blocks import block_pairs, slices
 from strata.llm.components import connected_components
 from strata.llm.words import jaccard_parts, shingle_hashes
 from strata.storage import materialize
@@ -54,7 +54,7 @@ def signature(shingles: np.ndarray, chunk: int = 8192) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in slices(batches):
         sizes, keys, signatures = [], [], []
         for text in batch["text"]:
             shingles = shingle_hashes(text)
@@ -72,7 +72,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in slices(batches):
         sets = [shingle_hashes(text) for text in batch["text"]]
         yield pd.DataFrame(
             {
@@ -88,7 +88,7 @@ def _confirm(percent: int):
     """Keeps the pairs whose full sets share ``percent`` of their union."""
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             linked = []
             for a, b in zip(batch["a_set"], batch["b_set"]):
                 shared, union = jaccard_parts(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))

@@ -20,6 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.blocks import slices
 from strata.storage import materialize
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -95,7 +96,7 @@ class WordTokenizer:
 def _cut(tokenizer_path: str, sequence: int, end_id: int):
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = WordTokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = np.append(tokenizer.ids(text or ""), np.uint32(end_id)).astype("<u4")

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.blocks import block_pairs
+from strata.llm.blocks import block_pairs, slices
 from strata.llm.rolling import WindowHasher, window_minima
 from strata.storage import new_work_area
 
@@ -45,7 +45,7 @@ def _anchors(least: int):
     half = least // 2
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in slices(batches):
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 hasher = WindowHasher(_bytes(text))
@@ -73,7 +73,7 @@ def _anchors(least: int):
 
 
 def _surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in slices(batches):
         found = []
         for doc_id, text, spans in batch.itertuples(index=False):
             data = _bytes(text)
