@@ -105,7 +105,8 @@ def discover_header_schema(spark: SparkSession, landing_dir: str, feed: Feed) ->
     )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as an object of it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -113,7 +114,7 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def load_or_discover_schema(spark: SparkSession, landing_dir: str, feed: Feed, schema_path: str) -> StructType:
     """The feed's header schema, discovered once and kept at ``schema_path`` for later runs."""
-    fs, path = _hadoop_fs(spark, schema_path)
+    fs, path = hadoop_fs(spark, schema_path)
     if fs.exists(path):
         stream = fs.open(path)
         try:

@@ -2,15 +2,15 @@
 
 The history holds one row per version of a customer's cleaned attributes, with
 ``valid_from``/``valid_to`` and ``is_current``, like
-``strata.plans.audits.customer_history``. The table keeps every distinct valid
-raw row, with its load-order position in ``_last_row``: the first row of a
-version stands for the version, and the rows it absorbed have no ``is_current``.
+``strata.plans.audits.customer_history``.
 
-A batch of raw customer rows is merged by position, whatever order batches
-arrive in. Rows merged before are recognised, so replaying a batch changes
-nothing, and a late row splits or extends the versions around it. Versions
-closed before a customer's earliest new row stay as they are. Only the hash
-buckets of the batch's customers are rewritten.
+A batch of raw customer rows writes the whole history of its own customers to a
+new folder; other customers and files written before stay as they are. Readers
+take each customer's history from the last batch that held it. The rows kept are
+the distinct valid raw rows with their load-order position in ``_last_row``: the
+first row of a version stands for it, and the rows it absorbed have no
+``is_current``. So a late row splits or extends the versions around it, whatever
+order batches arrive in, and replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -24,9 +24,10 @@ from strata.operators.dedup import load_order_columns
 from strata.plans.audits import HISTORY_ATTRIBUTES
 from strata.plans.cleaning import customer_is_valid
 from strata.storage import materialize
-from strata.streaming.upsert import BUCKET, BucketedTable, _touched
+from strata.streaming.upsert import BatchTable
 
 HISTORY_COLUMNS = ("customer_id", *HISTORY_ATTRIBUTES, "valid_from", "valid_to", "is_current")
+STREAM = "customers"
 
 
 def _trimmed_rows(batch: DataFrame) -> DataFrame:
@@ -45,48 +46,41 @@ def _trimmed_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_customer_history(spark: SparkSession, history: BucketedTable, batch: DataFrame) -> None:
-    """Merge one batch of raw customer rows into the history table at ``history``."""
-    rows = materialize(_trimmed_rows(batch).withColumn(BUCKET, history.bucket_of()))
-    buckets = _touched(rows)
-    if not buckets:
+def _newest(history: DataFrame) -> DataFrame:
+    """Each customer's rows from the last batch that held the customer."""
+    last = F.max("_batch").over(Window.partitionBy("customer_id"))
+    return history.withColumn("_last_batch", last).where("_batch = _last_batch").drop("_last_batch")
+
+
+def merge_customer_history(spark: SparkSession, history: BatchTable, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch of raw customer rows into the history table; a batch merged before is skipped."""
+    if (STREAM, batch_id) in history.folders(spark):
         return
-    existing = history.read_buckets(spark, buckets)
-    closed = None
-    if existing is not None:
-        first = rows.groupBy("customer_id").agg(F.min("_last_row").alias("_first"))
-        existing = materialize(existing.join(first, "customer_id", "left"))
-        closed_before = F.coalesce(F.col("valid_to") < F.col("_first.ingested_at"), F.lit(False))
-        # Without a load time it is not known when a version closed.
-        dated = F.min(F.col("valid_from").isNotNull()).over(Window.partitionBy("customer_id"))
-        existing = existing.withColumn("_dated", dated)
-        untouched = F.col("_first").isNull() | (F.col("_dated") & closed_before)
-        closed = existing.where(untouched)
-        rows = existing.where(~untouched).select(*rows.columns).unionByName(rows)
-        rows = rows.dropDuplicates(["customer_id", "_last_row"])
-    # Gaps and islands over the versions still open at the first new row, and the new rows.
+    rows = materialize(_trimmed_rows(batch))
+    known = history.read(spark)
+    if known is not None:
+        theirs = _newest(known.join(rows.select("customer_id"), "customer_id", "left_semi"))
+        rows = theirs.select(*rows.columns).unionByName(rows).dropDuplicates(["customer_id", "_last_row"])
     by_arrival = Window.partitionBy("customer_id").orderBy("_last_row")
     same = reduce(
         lambda a, b: a & b,
         [F.col(c).eqNullSafe(F.lag(c).over(by_arrival)) for c in HISTORY_ATTRIBUTES],
         F.lag("customer_id").over(by_arrival).isNotNull(),
     )
-    marked = rows.withColumn("_starts", ~same)
-    # The next version starts at the first starting row after this one.
+    # A version lasts until the next row that starts one.
     later = Window.partitionBy("customer_id").orderBy(F.desc("_last_row")).rowsBetween(Window.unboundedPreceding, -1)
     next_start = F.last(F.when(F.col("_starts"), F.struct("valid_from")), ignorenulls=True).over(later)
-    opened = marked.withColumn("_next", next_start).select(
+    merged = rows.withColumn("_starts", ~same).withColumn("_next", next_start).select(
         "customer_id",
         *HISTORY_ATTRIBUTES,
         "valid_from",
         F.col("_next.valid_from").alias("valid_to"),
         F.when(F.col("_starts"), F.col("_next").isNull()).alias("is_current"),
         "_last_row",
-        BUCKET,
+        F.lit(batch_id).cast("bigint").alias("_batch"),
     )
-    merged = opened if closed is None else closed.select(*opened.columns).unionByName(opened)
-    history.overwrite_buckets(materialize(merged))
+    history.append(merged, STREAM, batch_id)
 
 
-def read_history(spark: SparkSession, history: BucketedTable) -> DataFrame:
-    return history.read(spark).where(F.col("is_current").isNotNull()).select(*HISTORY_COLUMNS)
+def read_history(spark: SparkSession, history: BatchTable) -> DataFrame:
+    return _newest(history.read(spark)).where(F.col("is_current").isNotNull()).select(*HISTORY_COLUMNS)

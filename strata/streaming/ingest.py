@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from strata.feeds import Feed
-from strata.sources.landing import _hadoop_fs, load_or_discover_schema, read_feed_stream, type_feed
+from strata.sources.landing import hadoop_fs, load_or_discover_schema, read_feed_stream, type_feed
 
 
 # Settings for streams over many small files. A file open is counted as a
@@ -69,7 +69,7 @@ class LoadReport:
 
 
 def _generations(spark: SparkSession, target: FeedTarget) -> list[int]:
-    fs, path = _hadoop_fs(spark, f"{target.root}/checkpoint")
+    fs, path = hadoop_fs(spark, f"{target.root}/checkpoint")
     if not fs.exists(path):
         return []
     gens = []
@@ -82,7 +82,7 @@ def _generations(spark: SparkSession, target: FeedTarget) -> list[int]:
 
 def _last_batch(spark: SparkSession, folder: str) -> int | None:
     """Number of the last batch in a stream's log; -1 for an empty log, None if there is no log."""
-    fs, path = _hadoop_fs(spark, folder)
+    fs, path = hadoop_fs(spark, folder)
     if not fs.exists(path):
         return None
     names = [status.getPath().getName() for status in fs.listStatus(path)]
@@ -132,7 +132,7 @@ def _next_generation(spark: SparkSession, target: FeedTarget, state: FeedState)
 
     The table is external: dropping it keeps its files.
     """
-    fs, path = _hadoop_fs(spark, target.checkpoint(state.generation + 1))
+    fs, path = hadoop_fs(spark, target.checkpoint(state.generation + 1))
     fs.mkdirs(path)
     spark.sql(f"DROP TABLE IF EXISTS {target.table}")
     return state.generation + 1

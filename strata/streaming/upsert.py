@@ -1,170 +1,92 @@
 """Incremental maintenance of clean tables and reports as raw rows arrive.
 
-Raw rows are read as streams (micro-batches of any size) and merged, batch by
-batch, into *winner* tables: for every key, its latest valid raw row under the
-load order of ``strata.operators.dedup``. Clean tables are then views over the
-winners (a sale or ticket needs a customer winner), so a customer that becomes
-valid later brings its sales and tickets in at once.
-
-Storage: each winner table and report is Parquet partitioned by a hash bucket
-of its key. A batch rewrites only the buckets it touches (dynamic partition
-overwrite) from checkpointed merge results, so its cost follows the batch, not
-the table. Merging keeps the later row, so replaying a batch changes nothing.
-
-Reports (monthly product sales, support summary) keep additive sums. A batch
-retracts the contribution of every winner it replaces and adds the new one.
-Each report bucket records the last batch of each stream applied to it, so a
-batch replayed after a failure is not counted twice. The streams feeding one
-state run one after another, never at the same time.
+Raw rows are read as streams (micro-batches of any size). Each batch appends its
+valid rows, one per key, to a *version* table in a folder of its own; files
+written before are never changed. The clean tables pick the latest version of
+each key when they are read, under the load order of ``strata.operators.dedup``,
+so a customer that becomes valid later brings its sales and tickets in at once.
+
+Reports (monthly product sales, support summary) are sums of signed changes. A
+batch takes back what the versions it replaces had added and adds the new ones.
+
+A batch writes its changes first and its versions last. With the versions in
+place it is done, and a replay skips it; otherwise a replay writes the changes
+anew, and only the newest attempt counts. So a run may stop anywhere, and other
+streams may run before the stopped one resumes. Two streams that feed one state
+must not run at the same time.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.dedup import latest_per_key
 from strata.plans.cleaning import customer_is_valid, sale_is_valid, ticket_is_valid
-from strata.sources.landing import _hadoop_fs
+from strata.sources.landing import hadoop_fs
 from strata.storage import materialize
 
-BUCKET = "_bucket"
-
 
 @dataclass(frozen=True)
-class BucketedTable:
-    """A Parquet table at ``path`` partitioned by ``pmod(xxhash64(key...), buckets)``."""
+class BatchTable:
+    """A table at ``path`` with one Parquet folder per batch, ``<stream>.<batch>.<attempt>``.
 
-    path: str
-    keys: tuple[str, ...]
-    buckets: int = 64
+    A folder counts once Spark has marked its write as complete (``_SUCCESS``).
+    """
 
-    def bucket_of(self) -> Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    path: str
 
-    def exists(self, spark: SparkSession) -> bool:
-        fs, path = _hadoop_fs(spark, self.path)
-        if not fs.exists(path):
-            return False
-        return any(s.getPath().getName().startswith(f"{BUCKET}=") for s in fs.listStatus(path))
+    def folders(self, spark: SparkSession) -> dict[tuple[str, int], str]:
+        """The newest complete folder of each (stream, batch)."""
+        fs, marks = hadoop_fs(spark, f"{self.path}/*/_SUCCESS")
+        names = [status.getPath().getParent().getName() for status in fs.globStatus(marks) or []]
+        attempts = sorted((stream, int(batch), int(attempt)) for stream, batch, attempt in (n.split(".") for n in names))
+        return {(stream, batch): f"{self.path}/{stream}.{batch}.{attempt}" for stream, batch, attempt in attempts}
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        if not self.exists(spark):
-            return None
-        return spark.read.parquet(self.path)
-
-    def read_buckets(self, spark: SparkSession, buckets: list[int]) -> DataFrame | None:
-        table = self.read(spark)
-        if table is None:
-            return None
-        return table.where(F.col(BUCKET).isin(buckets))
-
-    def overwrite_buckets(self, rows: DataFrame) -> None:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
-
-
-def _touched(df: DataFrame) -> list[int]:
-    """Bucket numbers present in ``df`` (at most the bucket count, so small)."""
-    return sorted(r[0] for r in df.select(BUCKET).distinct().collect())
-
-
-def _same_rows(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
-    cond = [left[c].eqNullSafe(right[c]) for c in left.columns]
-    return left.join(right, reduce(lambda a, b: a & b, cond), how)
-
+        folders = self.folders(spark)
+        return spark.read.parquet(*folders.values()) if folders else None
 
-@dataclass
-class MergeResult:
-    """Rows replaced and rows added by one merge, before it is committed."""
+    def append(self, rows: DataFrame, stream: str, batch_id: int) -> None:
+        fs, earlier = hadoop_fs(rows.sparkSession, f"{self.path}/{stream}.{batch_id}.*")
+        rows.write.parquet(f"{self.path}/{stream}.{batch_id}.{len(fs.globStatus(earlier) or [])}")
 
-    table: BucketedTable
-    merged: DataFrame | None
-    replaced: DataFrame
-    added: DataFrame
 
-    def commit(self) -> None:
-        if self.merged is not None:
-            self.table.overwrite_buckets(self.merged)
+@dataclass(frozen=True)
+class VersionTable(BatchTable):
+    """Raw rows by batch; the latest one of each ``key`` counts."""
 
+    key: str
 
-def plan_latest_merge(spark: SparkSession, table: BucketedTable, rows: DataFrame, key: str) -> MergeResult:
-    """Merge ``rows`` into a winner table keeping each key's latest row; not yet written.
+    def latest(self, spark: SparkSession) -> DataFrame | None:
+        versions = self.read(spark)
+        return None if versions is None else latest_per_key(versions, self.key)
 
-    Only the buckets the batch touches are read. The merged buckets and the
-    replaced rows are checkpointed so the later overwrite cannot disturb them.
-    """
-    candidates = latest_per_key(rows, key).withColumn(BUCKET, table.bucket_of())
-    candidates = materialize(candidates)
-    buckets = _touched(candidates)
-    empty = candidates.limit(0)
-    if not buckets:
-        return MergeResult(table, None, empty, empty)
-    existing = table.read_buckets(spark, buckets)
-    if existing is None:
-        return MergeResult(table, candidates, empty, candidates)
-    existing = materialize(existing.select(*candidates.columns))
-    merged = materialize(latest_per_key(existing.unionByName(candidates), key))
-    return MergeResult(
-        table,
-        merged,
-        replaced=_same_rows(existing, merged, "left_anti"),
-        added=_same_rows(merged, existing, "left_anti"),
-    )
+    def latest_of(self, keys: DataFrame) -> DataFrame | None:
+        """Latest rows of the given keys only; the other versions are not shuffled if the keys are few."""
+        versions = self.read(keys.sparkSession)
+        if versions is None:
+            return None
+        return latest_per_key(versions.join(keys.select(self.key), self.key, "left_semi"), self.key)
 
 
 @dataclass(frozen=True)
-class AdditiveReport:
-    """Sums per group, maintained by signed deltas with per-bucket batch markers."""
+class AdditiveReport(BatchTable):
+    """Sums per group, kept as signed changes by batch."""
 
-    table: BucketedTable
+    groups: tuple[str, ...]
     measures: tuple[str, ...]
 
-    def apply(self, spark: SparkSession, deltas: DataFrame, stream: str, batch_id: int) -> None:
-        """Add signed ``deltas`` to the sums, once per (bucket, stream, batch)."""
-        groups = list(self.table.keys)
-        marker = f"_applied_{stream}"
-        summed = deltas.groupBy(*groups).agg(*[F.sum(m).alias(m) for m in self.measures])
-        summed = materialize(summed.withColumn(BUCKET, self.table.bucket_of()))
-        existing = self.table.read_buckets(spark, _touched(summed))
-        markers = {marker}
-        if existing is not None:
-            markers |= {c for c in existing.columns if c.startswith("_applied_")}
-            existing = materialize(existing)
-            for m in markers - set(existing.columns):
-                existing = existing.withColumn(m, F.lit(-1).cast("long"))
-            # Buckets that already hold this batch of this stream are left as they are.
-            done = existing.where(F.col(marker) >= batch_id).select(BUCKET).distinct()
-            summed = summed.join(done, BUCKET, "left_anti")
-        todo = _touched(summed)
-        if not todo:
-            return
-        fresh = summed
-        for m in sorted(markers):
-            fresh = fresh.withColumn(m, F.lit(-1).cast("long"))
-        combined = fresh
-        if existing is not None:
-            combined = existing.where(F.col(BUCKET).isin(todo)).select(*fresh.columns).unionByName(fresh)
-        per_bucket = Window.partitionBy(BUCKET)
-        result = (
-            combined.groupBy(*groups, BUCKET)
-            .agg(*[F.sum(m).alias(m) for m in self.measures], *[F.max(m).alias(m) for m in sorted(markers)])
-            .select(
-                *groups,
-                *self.measures,
-                *[F.max(m).over(per_bucket).alias(m) for m in sorted(markers - {marker})],
-                F.lit(batch_id).cast("long").alias(marker),
-                BUCKET,
-            )
-        )
-        self.table.overwrite_buckets(materialize(result))
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.groups).agg(*[F.sum(m).alias(m) for m in self.measures])
+
+    def add(self, changes: DataFrame, stream: str, batch_id: int) -> None:
+        self.append(self._summed(changes), stream, batch_id)
+
+    def totals(self, spark: SparkSession) -> DataFrame:
+        return self._summed(self.read(spark))
 
 
 @dataclass(frozen=True)
@@ -172,31 +94,32 @@ class UpsertState:
     """Storage of the incrementally maintained clean layer and reports under ``root``."""
 
     root: str
-    buckets: int = 64
 
     @property
-    def customers(self) -> BucketedTable:
-        return BucketedTable(f"{self.root}/customer_winners", ("customer_id",), self.buckets)
+    def customers(self) -> VersionTable:
+        return VersionTable(f"{self.root}/customer_versions", "customer_id")
 
     @property
-    def sales(self) -> BucketedTable:
-        return BucketedTable(f"{self.root}/sale_winners", ("sale_id",), self.buckets)
+    def sales(self) -> VersionTable:
+        return VersionTable(f"{self.root}/sale_versions", "sale_id")
 
     @property
-    def tickets(self) -> BucketedTable:
-        return BucketedTable(f"{self.root}/ticket_winners", ("ticket_id",), self.buckets)
+    def tickets(self) -> VersionTable:
+        return VersionTable(f"{self.root}/ticket_versions", "ticket_id")
 
     @property
     def monthly(self) -> AdditiveReport:
         return AdditiveReport(
-            BucketedTable(f"{self.root}/monthly_product_sales", ("year", "month", "product"), self.buckets),
+            f"{self.root}/monthly_product_sales",
+            ("year", "month", "product"),
             ("sale_count", "item_count", "revenue"),
         )
 
     @property
     def support(self) -> AdditiveReport:
         return AdditiveReport(
-            BucketedTable(f"{self.root}/support_summary", ("issue_type", "channel"), self.buckets),
+            f"{self.root}/support_summary",
+            ("issue_type", "channel"),
             ("ticket_count", "resolution_sum", "resolution_n", "satisfaction_sum", "satisfaction_n"),
         )
 
@@ -205,10 +128,10 @@ class UpsertState:
 
 
 def _known_customer_ids(spark: SparkSession, state: UpsertState) -> DataFrame:
-    winners = state.customers.read(spark)
-    if winners is None:
+    versions = state.customers.read(spark)
+    if versions is None:
         return spark.createDataFrame([], "customer_id bigint")
-    return winners.select(F.col("customer_id").cast("bigint").alias("customer_id"))
+    return versions.select(F.col("customer_id").cast("bigint").alias("customer_id"))
 
 
 def _sale_contribution(rows: DataFrame, sign: int) -> DataFrame:
@@ -242,41 +165,48 @@ def _of_known(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 def merge_customer_batch(spark: SparkSession, state: UpsertState, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of raw customer rows; customers valid for the first time bring in their facts."""
-    plan = plan_latest_merge(spark, state.customers, batch.where(customer_is_valid()), "customer_id")
-    known_before = _known_customer_ids(spark, state)
-    new_ids = plan.added.select(F.col("customer_id").cast("bigint").alias("customer_id")).join(
-        known_before, "customer_id", "left_anti"
-    )
-    new_ids = materialize(new_ids)
-    sales = state.sales.read(spark)
-    if sales is not None:
-        state.monthly.apply(spark, _sale_contribution(_of_known(sales, new_ids), +1), "customers", batch_id)
-    tickets = state.tickets.read(spark)
-    if tickets is not None:
-        state.support.apply(spark, _ticket_contribution(_of_known(tickets, new_ids), +1), "customers", batch_id)
-    plan.commit()
+    if ("customers", batch_id) in state.customers.folders(spark):
+        return
+    rows = materialize(latest_per_key(batch.where(customer_is_valid()), "customer_id"))
+    ids = rows.select(F.col("customer_id").cast("bigint").alias("customer_id"))
+    new_ids = materialize(ids.join(_known_customer_ids(spark, state), "customer_id", "left_anti"))
+    if not new_ids.isEmpty():
+        for table, report, contribution in (
+            (state.sales, state.monthly, _sale_contribution),
+            (state.tickets, state.support, _ticket_contribution),
+        ):
+            versions = table.read(spark)
+            if versions is not None:
+                # A fact may have moved to another customer since: its latest version decides.
+                facts = table.latest_of(_of_known(versions, new_ids))
+                report.add(contribution(_of_known(facts, new_ids), +1), "customers", batch_id)
+    state.customers.append(rows, "customers", batch_id)
+
+
+def _merge_facts(spark, state, stream, table, report, contribution, batch, batch_id) -> None:
+    """Add the batch's latest rows to the report and take back the rows they replace."""
+    if (stream, batch_id) in table.folders(spark):
+        return
+    rows = materialize(latest_per_key(batch, table.key))
+    before = table.latest_of(rows)
+    before = rows.limit(0) if before is None else materialize(before)
+    after = latest_per_key(before.unionByName(rows), table.key)
+    known = _known_customer_ids(spark, state)
+    added = contribution(_of_known(after, known), +1)
+    report.add(added.unionByName(contribution(_of_known(before, known), -1)), stream, batch_id)
+    table.append(rows, stream, batch_id)
 
 
 def merge_sale_batch(spark: SparkSession, state: UpsertState, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of raw sale rows and move replaced versions out of the monthly report."""
-    plan = plan_latest_merge(spark, state.sales, batch.where(sale_is_valid()), "sale_id")
-    known = _known_customer_ids(spark, state)
-    deltas = _sale_contribution(_of_known(plan.added, known), +1).unionByName(
-        _sale_contribution(_of_known(plan.replaced, known), -1)
-    )
-    state.monthly.apply(spark, deltas, "sales", batch_id)
-    plan.commit()
+    valid = batch.where(sale_is_valid())
+    _merge_facts(spark, state, "sales", state.sales, state.monthly, _sale_contribution, valid, batch_id)
 
 
 def merge_ticket_batch(spark: SparkSession, state: UpsertState, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of raw support rows and replace earlier versions in the support summary."""
-    plan = plan_latest_merge(spark, state.tickets, batch.where(ticket_is_valid()), "ticket_id")
-    known = _known_customer_ids(spark, state)
-    deltas = _ticket_contribution(_of_known(plan.added, known), +1).unionByName(
-        _ticket_contribution(_of_known(plan.replaced, known), -1)
-    )
-    state.support.apply(spark, deltas, "tickets", batch_id)
-    plan.commit()
+    valid = batch.where(ticket_is_valid())
+    _merge_facts(spark, state, "tickets", state.tickets, state.support, _ticket_contribution, valid, batch_id)
 
 
 MERGES = {"customers": merge_customer_batch, "sales": merge_sale_batch, "tickets": merge_ticket_batch}
@@ -310,7 +240,7 @@ def run_stream(
 
 def clean_customers_view(spark: SparkSession, state: UpsertState) -> DataFrame:
     """The clean customers as of the last merged batch."""
-    w = state.customers.read(spark)
+    w = state.customers.latest(spark)
     return w.select(
         F.col("customer_id").cast("bigint").alias("customer_id"),
         F.trim("name").alias("name"),
@@ -323,9 +253,9 @@ def clean_customers_view(spark: SparkSession, state: UpsertState) -> DataFrame:
 
 
 def clean_sales_view(spark: SparkSession, state: UpsertState) -> DataFrame:
-    """The clean sales as of the last merged batches: winners of known customers with a product."""
+    """The clean sales as of the last merged batches: latest sales of known customers with a product."""
     known = _known_customer_ids(spark, state)
-    w = state.sales.read(spark)
+    w = state.sales.latest(spark)
     return _of_known(w, known).where(F.col("product").isNotNull()).select(
         F.col("sale_id").cast("bigint").alias("sale_id"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
@@ -338,7 +268,7 @@ def clean_sales_view(spark: SparkSession, state: UpsertState) -> DataFrame:
 
 def monthly_product_sales_view(spark: SparkSession, state: UpsertState) -> DataFrame:
     """The monthly product sales report from its maintained sums."""
-    r = state.monthly.table.read(spark)
+    r = state.monthly.totals(spark)
     return (
         r.where(F.col("sale_count") > 0)
         .select(
@@ -356,7 +286,7 @@ def monthly_product_sales_view(spark: SparkSession, state: UpsertState) -> DataF
 
 def support_summary_view(spark: SparkSession, state: UpsertState) -> DataFrame:
     """The support summary from its maintained sums; means are NULL where no value was given."""
-    r = state.support.table.read(spark)
+    r = state.support.totals(spark)
     return (
         r.where(F.col("ticket_count") > 0)
         .select(

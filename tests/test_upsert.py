@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -87,7 +88,7 @@ def same(left, right):
 
 
 def test_restarted_streams_end_in_the_batch_results(spark, scratch_dir, batch_raw):
-    state = UpsertState(root=os.path.join(scratch_dir, "state"), buckets=4)
+    state = UpsertState(root=os.path.join(scratch_dir, "state"))
     feeds = [("sales", SALES, SALE_SCHEMA), ("tickets", TICKETS, TICKET_SCHEMA), ("customers", CUSTOMERS, CUSTOMER_SCHEMA)]
     for upto in (1, 3):
         for name, batches, schema in feeds:
@@ -100,7 +101,7 @@ def test_restarted_streams_end_in_the_batch_results(spark, scratch_dir, batch_ra
 
 
 def test_replaying_a_batch_changes_nothing(spark, scratch_dir, batch_raw):
-    state = UpsertState(root=os.path.join(scratch_dir, "state"), buckets=4)
+    state = UpsertState(root=os.path.join(scratch_dir, "state"))
     customers = spark.createDataFrame([r for p in CUSTOMERS for r in p], CUSTOMER_SCHEMA)
     upsert.merge_customer_batch(spark, state, customers, 0)
     for batch_id, rows in enumerate(SALES):
@@ -112,17 +113,63 @@ def test_replaying_a_batch_changes_nothing(spark, scratch_dir, batch_raw):
     assert same(upsert.monthly_product_sales_view(spark, state), marts.monthly_product_sales(clean))
 
 
+def data_files(root):
+    return {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet") if p.is_file()}
+
+
+def test_a_small_batch_leaves_existing_files_untouched(spark, scratch_dir):
+    state = UpsertState(root=os.path.join(scratch_dir, "state"))
+    upsert.merge_customer_batch(spark, state, spark.createDataFrame(CUSTOMERS[0], CUSTOMER_SCHEMA), 0)
+    upsert.merge_sale_batch(spark, state, spark.createDataFrame(SALES[0], SALE_SCHEMA), 0)
+    before = data_files(state.root)
+    upsert.merge_sale_batch(spark, state, spark.createDataFrame(SALES[1], SALE_SCHEMA), 1)
+    upsert.merge_customer_batch(spark, state, spark.createDataFrame(CUSTOMERS[1], CUSTOMER_SCHEMA), 1)
+    after = data_files(state.root)
+    assert before and before.items() < after.items()
+
+
+@pytest.mark.parametrize("stopped", ["customers", "sales"])
+def test_a_batch_stopped_half_way_counts_once_after_its_replay(spark, scratch_dir, batch_raw, monkeypatch, stopped):
+    """The report is written, the versions are not; the other streams go on before the batch is replayed."""
+    state = UpsertState(root=os.path.join(scratch_dir, "state"))
+    schemas = {"customers": (CUSTOMERS, CUSTOMER_SCHEMA), "sales": (SALES, SALE_SCHEMA)}
+
+    def merge(stream, batch_id):
+        batches, schema = schemas[stream]
+        upsert.MERGES[stream](spark, state, spark.createDataFrame(batches[batch_id], schema), batch_id)
+
+    merge("sales", 0)
+    merge("customers", 0)
+    write = upsert.BatchTable.append
+
+    def stop(table, rows, stream, batch_id):
+        if isinstance(table, upsert.VersionTable):
+            raise RuntimeError("stopped")
+        write(table, rows, stream, batch_id)
+
+    monkeypatch.setattr(upsert.BatchTable, "append", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        merge(stopped, 1)
+    monkeypatch.setattr(upsert.BatchTable, "append", write)
+    other = "sales" if stopped == "customers" else "customers"
+    for stream, batch_id in [(other, 1), (other, 2), (stopped, 1), (stopped, 2), (other, 2)]:
+        merge(stream, batch_id)
+    clean = clean_tables(batch_raw)
+    assert same(upsert.clean_sales_view(spark, state), clean.sales)
+    assert same(upsert.monthly_product_sales_view(spark, state), marts.monthly_product_sales(clean))
+
+
 def test_history_merged_batch_by_batch_equals_the_batch_history(spark, scratch_dir, batch_raw):
     from strata.plans.audits import customer_history
     from strata.streaming.history import merge_customer_history, read_history
-    from strata.streaming.upsert import BucketedTable
+    from strata.streaming.upsert import BatchTable
 
-    table = BucketedTable(os.path.join(scratch_dir, "history"), ("customer_id",), 4)
+    table = BatchTable(os.path.join(scratch_dir, "history"))
     extra = [(1, "Ana Lima", "F", D, "Recife", "PE", D, "c4.csv", day(30)), (3, "Caio", "M", D, "X", "Y", D, "c4.csv", day(30))]
     batches = [*CUSTOMERS, extra]
-    for rows in batches:
-        merge_customer_history(spark, table, spark.createDataFrame(rows, CUSTOMER_SCHEMA))
-    merge_customer_history(spark, table, spark.createDataFrame(extra, CUSTOMER_SCHEMA))
+    for batch_id, rows in enumerate([*batches, extra]):
+        merge_customer_history(spark, table, spark.createDataFrame(rows, CUSTOMER_SCHEMA), batch_id)
+    merge_customer_history(spark, table, spark.createDataFrame(extra, CUSTOMER_SCHEMA), len(batches))
     everything = spark.createDataFrame([r for b in batches for r in b], CUSTOMER_SCHEMA)
     expected = customer_history(RawTables(everything, None, None))
     assert same(read_history(spark, table), expected)
@@ -132,14 +179,14 @@ def test_history_merged_batch_by_batch_equals_the_batch_history(spark, scratch_d
 def test_history_takes_in_late_rows(spark, scratch_dir):
     from strata.plans.audits import customer_history
     from strata.streaming.history import merge_customer_history, read_history
-    from strata.streaming.upsert import BucketedTable
+    from strata.streaming.upsert import BatchTable
 
-    table = BucketedTable(os.path.join(scratch_dir, "history"), ("customer_id",), 2)
+    table = BatchTable(os.path.join(scratch_dir, "history"))
     row = lambda city, n: (1, "Ana", "F", D, city, "PE", D, f"c{n}.csv", day(n))
     undated = [(*row(city, 0)[:-1], None) for city in ("Caruaru", "Goiana")]
     batches = [[*undated, row("Recife", 1), row("Recife", 5), row("Olinda", 9)], [row("Natal", 3)], [row("Olinda", 7), row("Recife", 12)]]
-    for rows in [*batches, batches[1]]:
-        merge_customer_history(spark, table, spark.createDataFrame(rows, CUSTOMER_SCHEMA))
+    for batch_id, rows in enumerate([*batches, batches[1]]):
+        merge_customer_history(spark, table, spark.createDataFrame(rows, CUSTOMER_SCHEMA), batch_id)
     everything = spark.createDataFrame([r for b in batches for r in b], CUSTOMER_SCHEMA)
     assert same(read_history(spark, table), customer_history(RawTables(everything, None, None)))
     assert read_history(spark, table).count() == 7
