@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.calendar import utc_date
 from strata.operators.dedup import latest_per_key
 from strata.sources.tables import RawTables
 
@@ -142,6 +143,12 @@ def clean_support(raw: RawTables, customers: DataFrame | None = None, *more: str
     return _support_columns(latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi"), *more)
 
 
+def first_contact_days(raw: RawTables) -> DataFrame:
+    """The day (UTC) on which each interaction was first loaded, valid or not."""
+    day = utc_date(F.min("ingested_at")).alias("contact_day")
+    return raw.tickets.where("ticket_id is not null").groupBy(F.col("ticket_id").cast("bigint").alias("ticket_id")).agg(day)
+
+
 def orphan_sales(raw: RawTables, customers: DataFrame | None = None) -> DataFrame:
     """Latest valid sales whose customer has no clean record (removed by the customer check)."""
     known = _known_customers(clean_customer_ids(raw) if customers is None else customers)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import text_key
@@ -52,3 +54,58 @@ def products_also_bought(sales: DataFrame, spellings: DataFrame, most: int = 5)
         .join(names, "partner")
         .select("product", "position", "other_product", F.col("shared").alias("shared_customers"))
     )
+
+
+def _money(cents: str) -> Column:
+    return (F.col(cents).cast("decimal(12,0)") * F.lit(Decimal("0.01"))).cast("decimal(10,2)")
+
+
+def implausible_sale_amounts(sales: DataFrame, times: int = 10) -> DataFrame:
+    """Sales whose price per unit is more than ``times`` times its product's median, or less than that part of it.
+
+    ``sales`` carry standard product names. Prices are whole cents, rounded half
+    up; of an even number of sales the lower middle price is the median. Equal
+    prices are counted before the shuffle, so a product that sells very often
+    sends each of its prices once, not each of its sales.
+    """
+    priced = sales.withColumn("cents", F.expr("(2 * bigint(amount * 100) + quantity) div (2 * bigint(quantity))"))
+    prices = priced.groupBy("product", "cents").agg(F.count("*").alias("n"))
+    cheapest_first = Window.partitionBy("product").orderBy("cents")
+    up_to_here = F.sum("n").over(cheapest_first.rowsBetween(Window.unboundedPreceding, 0))
+    counted = prices.select("product", "cents", up_to_here.alias("upto"), F.sum("n").over(Window.partitionBy("product")).alias("all"))
+    usual = counted.where("2 * upto >= all").groupBy("product").agg(F.min("cents").alias("usual_cents"))
+    far = (F.col("cents") > times * F.col("usual_cents")) | (times * F.col("cents") < F.col("usual_cents"))
+    return priced.join(usual, "product").where(far).select(
+        "sale_id",
+        "customer_id",
+        "sale_date",
+        "product",
+        "quantity",
+        "amount",
+        _money("cents").alias("unit_price"),
+        _money("usual_cents").alias("usual_price"),
+    )
+
+
+def product_support_load(sales: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Support interactions per product, each counted for what its customer had bought last.
+
+    ``sales`` carry standard product names; ``contacts`` have ``customer_id`` and
+    ``contact_day``. The last purchase is the sale with the latest date up to the
+    contact day, of one day the greatest sale_id. Interactions without one form a
+    row of their own, without a product. Both sides are reduced to one row for
+    each customer and day before they meet, so a customer with very many sales
+    or interactions stays small.
+    """
+    by_day = sales.groupBy("customer_id", "sale_date").agg(F.max_by("product", "sale_id").alias("product"))
+    purchases = by_day.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("sale_date", "product"))).alias("bought"))
+    daily = contacts.groupBy("customer_id", "contact_day").agg(F.count("*").alias("ticket_count"))
+    until_then = F.filter("bought", lambda sale: sale["sale_date"] <= F.col("contact_day"))
+    blamed = daily.join(purchases, "customer_id", "left").select(
+        F.try_element_at(until_then, F.lit(-1))["product"].alias("product"), F.lit(0).alias("sale_count"), "ticket_count"
+    )
+    sold = sales.groupBy("product").agg(F.count("*").alias("sale_count")).withColumn("ticket_count", F.lit(0))
+    totals = sold.unionByName(blamed).groupBy("product").agg(
+        F.sum("sale_count").alias("sale_count"), F.sum("ticket_count").alias("ticket_count")
+    )
+    return totals.withColumn("tickets_per_sale", F.col("ticket_count") / F.nullif(F.col("sale_count"), F.lit(0)))

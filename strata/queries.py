@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.feeds import FEEDS
 from strata.operators.counts import row_counts
-from strata.plans import audits, cleaning, customers, display, landing, marts, products, publish, quality
+from strata.plans import audits, cleaning, customers, display, landing, marts, products, publish, quality, repeat_purchases
 from strata.plans.marts import CleanTables
 from strata.plans.publish import Warehouse
 from strata.sources.tables import (
@@ -368,12 +368,36 @@ def product_spelling_map(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_spelling_map(_clean(spark, folder).sales)
 
 
+def _standard_sales(sales: DataFrame) -> DataFrame:
+    """The clean sales, derived once and saved, with each product in its standard spelling."""
+    saved = _saved(sales, "clean", "clean_sales")
+    return products.with_standard_product(saved, products.product_spelling_map(saved))
+
+
 def products_also_bought(spark: SparkSession, folder: str) -> DataFrame:
     """For each product the five others that most of its customers also bought."""
     sales = _saved(_clean(spark, folder).sales, "clean", "clean_sales")
     return products.products_also_bought(sales, products.product_spelling_map(sales))
 
 
+def implausible_sale_amounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sales priced more than ten times above or below their product's usual price."""
+    return products.implausible_sale_amounts(_standard_sales(_clean(spark, folder).sales))
+
+
+def product_support_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Support interactions per product that the customer had bought last."""
+    raw = raw_tables(spark, folder)
+    clean = clean_tables(raw)
+    contacts = clean.support.join(cleaning.first_contact_days(raw), "ticket_id")
+    return products.product_support_load(_standard_sales(clean.sales), contacts)
+
+
+def repeat_purchase_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each earlier buyer's probability of buying again in the third quarter of 2025."""
+    return repeat_purchases.repeat_purchase_scores(_clean(spark, folder).sales, dt.date(2025, 7, 1))
+
+
 # Raw-layer checks and audits -------------------------------------------------
 
 
