@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from strata.feeds import Feed
 from strata.sources.landing import hadoop_fs, load_or_discover_schema, read_feed_stream, type_feed
@@ -170,6 +170,7 @@ def _stream(
     max_files_per_trigger: int | None,
     arrival_time_as_load_time: bool = False,
     schema_path: str | None = None,
+    starting_rows: DataFrame | None = None,
 ) -> None:
     schema = load_or_discover_schema(spark, landing_dir, feed, schema_path) if schema_path else None
     lines = read_feed_stream(
@@ -179,7 +180,10 @@ def _stream(
     for key, value in SMALL_FILE_SETTINGS.items():
         spark.conf.set(key, value)
     try:
-        query = _start(lines, feed, target, generation, strict, arrival_time_as_load_time)
+        rows = type_feed(lines, feed, strict=strict, arrival_time_as_load_time=arrival_time_as_load_time)
+        if starting_rows is not None:
+            rows = starting_rows.unionByName(rows)
+        query = _start(rows, feed, target, generation)
         query.awaitTermination()
     finally:
         for key, value in previous.items():
@@ -189,10 +193,9 @@ def _stream(
                 spark.conf.set(key, value)
 
 
-def _start(lines, feed: Feed, target: FeedTarget, generation: int, strict: bool, arrival_time_as_load_time: bool):
+def _start(rows: DataFrame, feed: Feed, target: FeedTarget, generation: int):
     return (
-        type_feed(lines, feed, strict=strict, arrival_time_as_load_time=arrival_time_as_load_time)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .queryName(f"load_{feed.raw_table}")
         .option("checkpointLocation", target.checkpoint(generation))
         .option("path", target.location(generation))
@@ -214,12 +217,18 @@ def load_feed(
     comment: str | None = None,
     arrival_time_as_load_time: bool = False,
     schema_path: str | None = None,
+    starting_rows: DataFrame | None = None,
 ) -> LoadReport:
     """Append the feed's unseen landing files to its raw table (see module doc for modes).
 
     With ``schema_path`` the column names are taken from the feed's CSV header
     on the first run and kept there for later runs; columns are then picked by
     name, and a file whose header differs from the kept one fails the load.
+
+    ``starting_rows`` is a streaming DataFrame of raw rows that the table holds
+    besides the landing files, such as those of an earlier system. They are
+    loaded by the first run and must be given to every later one as well, since
+    the checkpoint records both sources.
     """
     state = feed_state(spark, target)
     generation = state.generation
@@ -240,6 +249,7 @@ def load_feed(
         max_files_per_trigger=max_files_per_trigger,
         arrival_time_as_load_time=arrival_time_as_load_time,
         schema_path=schema_path,
+        starting_rows=starting_rows,
     )
     if comment is not None:
         spark.sql(f"COMMENT ON TABLE {target.table} IS '{_quote(comment)}'")

@@ -215,3 +215,25 @@ def test_kept_header_schema_is_used_by_name(loader):
     write_csv(loader.landing, {"sales_2.csv": reordered.replace("5.00,10", "6.00,11")})
     ingest.load_feed(loader.spark, loader.landing, SALES, loader.target(SALES), schema_path=schema_path)
     assert count(loader) == 2
+
+
+def test_table_that_starts_from_given_rows_is_appended_to_once(loader):
+    write_csv(loader.landing, FIRST)
+    target = loader.target(SALES)
+    given = loader.spark.createDataFrame(
+        [(2**40, 1, None, "Mouse", 1, None, "old.csv", None)],
+        "sale_id long, customer_id long, sale_date date, product string, quantity int, amount decimal(10,2), "
+        "source_file string, ingested_at timestamp",
+    )
+    given.write.parquet(f"{loader.root}/given")
+
+    def load():
+        rows = loader.spark.readStream.schema(given.schema).parquet(f"{loader.root}/given")
+        return ingest.load_feed(loader.spark, loader.landing, SALES, target, starting_rows=rows).row_count
+
+    first = load()
+    assert load() == first
+    write_csv(loader.landing, SECOND)
+    assert load() > first
+    kept = loader.spark.table(target.table)
+    assert kept.where(f"sale_id = {2**40}").count() == 1 and kept.where("sale_id = 10").count() == 1
