@@ -65,6 +65,7 @@ def filter_captures(captures: DataFrame, events: DataFrame) -> DataFrame:
     broadcasts the lists when they are small and splits very common keys when
     they are not.
     """
+    captures = captures.select("page_id", "url", "fetched_at")
     intervals = validity_intervals(events)
     keys = captures.select("page_id", "fetched_at", F.posexplode(lookup_keys(F.col("url"))).alias("place", "entry"))
     in_force = (F.col("fetched_at") >= F.col("valid_from")) & (

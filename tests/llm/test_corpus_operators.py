@@ -295,7 +295,8 @@ def test_url_lists_apply_as_of_the_fetch_time(spark):
     listed = spark.createDataFrame(events, "list_name string, entry string, listed boolean, t long")
     seen = spark.createDataFrame(captures, "page_id long, url string, t long")
     got = filter_captures(
-        seen.withColumn("fetched_at", F.timestamp_seconds("t")), listed.withColumn("changed_at", F.timestamp_seconds("t"))
+        seen.withColumn("fetched_at", F.timestamp_seconds("t")).withColumns({"n_entries": F.lit("x"), "first": F.lit("y")}),
+        listed.withColumn("changed_at", F.timestamp_seconds("t")),
     ).collect()
     assert {r.page_id: r.entry for r in got if r.blocked} == {2: "bad.org", 4: "bad.org", 5: "ok.org/forum"}
     assert len(got) == len(captures)
