@@ -184,12 +184,13 @@ def mix_sources(docs: DataFrame, **plan: object) -> DataFrame:
     shard, in random order within it. Documents without words are taken like
     the others of their block.
     """
-    taken = plan_mix(docs, **plan).select(F.col("doc_id"), F.posexplode("shards").alias("_copy", "_shard"))
-    columns = [F.col(f"`{name}`") for name in docs.columns]
+    taken = plan_mix(docs, **plan).select("doc_id", F.posexplode("shards").alias("copy", "shard"))
+    whole = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document")
     return (
-        docs.join(taken, "doc_id")
-        .withColumn("_place", F.xxhash64(F.lit("place"), "doc_id", "_copy"))
-        .repartition("_shard", F.pmod("_place", F.lit(BLOCKS_PER_SHARD)))
-        .sortWithinPartitions("_shard", "_place")
-        .select(*columns)
+        docs.select("doc_id", whole)
+        .join(taken, "doc_id")
+        .withColumn("place", F.xxhash64(F.lit("place"), "doc_id", "copy"))
+        .repartition("shard", F.pmod("place", F.lit(BLOCKS_PER_SHARD)))
+        .sortWithinPartitions("shard", "place")
+        .select("document.*")
     )

@@ -169,8 +169,10 @@ def test_mix_meets_targets_and_repeats(docs, texts):
     assert sum(target.values()) == pytest.approx(1.5 * total)
     assert all(abs(taken[s] - t) <= 0.1 * t and t <= 2 * s for s, t in target.items())
     assert sorted(map(str, plan)) == sorted(map(str, plan_mix(docs).collect()))
-    mixed = Counter(r.doc_id for r in mix_sources(docs).select("doc_id").collect())
-    assert mixed == Counter({r.doc_id: len(r.shards) for r in plan if r.shards})
+    clashing = docs.withColumns({name: F.col("doc_id") for name in ("_copy", "_shard", "_place", "copy", "place", "document")})
+    rows = mix_sources(clashing).collect()
+    assert Counter(r.doc_id for r in rows) == Counter({r.doc_id: len(r.shards) for r in plan if r.shards})
+    assert all({r["_copy"], r["_shard"], r["_place"], r["copy"], r["place"], r["document"]} == {r.doc_id} for r in rows)
 
 
 def test_mix_fills_targets_past_a_document_that_does_not_fit(spark):
