@@ -8,6 +8,12 @@ so a customer that becomes valid later brings its sales and tickets in at once.
 
 Reports (monthly product sales, support summary) are sums of signed changes. A
 batch takes back what the versions it replaces had added and adds the new ones.
+These changes are also kept by customer, known or not: a customer that becomes
+valid later adds its own to the report, and no version is looked up again.
+
+Versions are bucketed by their key, and changes by customer. A batch is joined to
+all earlier ones bucket by bucket, so only its own rows are shuffled, however
+many came before.
 
 A batch writes its changes first and its versions last. With the versions in
 place it is done, and a replay skips it; otherwise a replay writes the changes
@@ -18,12 +24,15 @@ must not run at the same time.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.operators.dedup import latest_per_key
+from strata.operators.dedup import latest_per_key, load_order_columns
 from strata.plans.cleaning import customer_is_valid, sale_is_valid, ticket_is_valid
 from strata.sources.landing import hadoop_fs
 from strata.storage import materialize
@@ -45,27 +54,74 @@ class BatchTable:
         attempts = sorted((stream, int(batch), int(attempt)) for stream, batch, attempt in (n.split(".") for n in names))
         return {(stream, batch): f"{self.path}/{stream}.{batch}.{attempt}" for stream, batch, attempt in attempts}
 
-    def read(self, spark: SparkSession) -> DataFrame | None:
+    def read(self, spark: SparkSession, batches: Iterable[tuple[str, int]] | None = None) -> DataFrame | None:
+        """The rows of the given (stream, batch) pairs, or of all; None if there is no such folder."""
         folders = self.folders(spark)
-        return spark.read.parquet(*folders.values()) if folders else None
+        chosen = [folder for batch, folder in folders.items() if batches is None or batch in batches]
+        return self._load(spark, chosen) if chosen else None
 
     def append(self, rows: DataFrame, stream: str, batch_id: int) -> None:
         fs, earlier = hadoop_fs(rows.sparkSession, f"{self.path}/{stream}.{batch_id}.*")
-        rows.write.parquet(f"{self.path}/{stream}.{batch_id}.{len(fs.globStatus(earlier) or [])}")
+        self._save(rows, f"{self.path}/{stream}.{batch_id}.{len(fs.globStatus(earlier) or [])}")
+
+    def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        return spark.read.parquet(*folders)
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        rows.write.parquet(folder)
 
 
 @dataclass(frozen=True)
-class VersionTable(BatchTable):
-    """Raw rows by batch; the latest one of each ``key`` counts."""
+class BucketedTable(BatchTable):
+    """Batches bucketed by ``key``, so that joins and windows on the key do not shuffle them.
+
+    Spark knows buckets only of catalog tables: the folders are partitions of an
+    external table named after ``path``, which is registered anew where missing.
+    """
 
     key: str
+    buckets: int
+
+    @property
+    def name(self) -> str:
+        return f"default.strata_batches_{hashlib.sha256(self.path.encode()).hexdigest()[:24]}"
+
+    def _load(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        quote = lambda path: path.replace("\\", "\\\\").replace("'", "\\'")
+        if not spark.catalog.tableExists(self.name):
+            schema = spark.read.parquet(f"{self.path}_schema").schema
+            columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in schema)
+            spark.sql(
+                f"CREATE TABLE {self.name} ({columns}, _folder string) USING parquet PARTITIONED BY (_folder) "
+                f"CLUSTERED BY (`{self.key}`) INTO {self.buckets} BUCKETS LOCATION '{quote(self.path)}'"
+            )
+        known = {row.partition.split("=", 1)[1] for row in spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        names = {folder.rsplit("/", 1)[-1]: folder for folder in folders}
+        new = [f"PARTITION (_folder='{name}') LOCATION '{quote(path)}'" for name, path in names.items() if name not in known]
+        if new:
+            spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(new)}")
+        return spark.table(self.name).where(F.col("_folder").isin(*names)).drop("_folder")
+
+    def _save(self, rows: DataFrame, folder: str) -> None:
+        spark = rows.sparkSession
+        # A batch without rows leaves no file to take the columns from.
+        spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(f"{self.path}_schema")
+        name = f"{self.name}_{uuid.uuid4().hex}"
+        rows.write.format("parquet").bucketBy(self.buckets, self.key).option("path", folder).saveAsTable(name)
+        # The table is external: dropping it keeps its files.
+        spark.sql(f"DROP TABLE {name}")
+
+
+@dataclass(frozen=True)
+class VersionTable(BucketedTable):
+    """Raw rows by batch; the latest one of each ``key`` counts."""
 
     def latest(self, spark: SparkSession) -> DataFrame | None:
         versions = self.read(spark)
         return None if versions is None else latest_per_key(versions, self.key)
 
     def latest_of(self, keys: DataFrame) -> DataFrame | None:
-        """Latest rows of the given keys only; the other versions are not shuffled if the keys are few."""
+        """Latest rows of the given keys only."""
         versions = self.read(keys.sparkSession)
         if versions is None:
             return None
@@ -91,21 +147,36 @@ class AdditiveReport(BatchTable):
 
 @dataclass(frozen=True)
 class UpsertState:
-    """Storage of the incrementally maintained clean layer and reports under ``root``."""
+    """Storage of the incrementally maintained clean layer and reports under ``root``.
+
+    ``buckets`` is fixed for the life of the state; a bucket of all versions should fit one task.
+    """
 
     root: str
+    buckets: int = 32
+
+    def _versions(self, name: str, key: str) -> VersionTable:
+        return VersionTable(f"{self.root}/{name}_versions", key, self.buckets)
 
     @property
     def customers(self) -> VersionTable:
-        return VersionTable(f"{self.root}/customer_versions", "customer_id")
+        return self._versions("customer", "customer_id")
 
     @property
     def sales(self) -> VersionTable:
-        return VersionTable(f"{self.root}/sale_versions", "sale_id")
+        return self._versions("sale", "sale_id")
 
     @property
     def tickets(self) -> VersionTable:
-        return VersionTable(f"{self.root}/ticket_versions", "ticket_id")
+        return self._versions("ticket", "ticket_id")
+
+    def arrived(self, table: VersionTable) -> BucketedTable:
+        """The latest rows of each batch, kept while the batch is merged."""
+        return BucketedTable(f"{table.path}_arrived", table.key, self.buckets)
+
+    def changes(self, table: VersionTable) -> BucketedTable:
+        """What each batch of ``table`` adds to its report and takes back, by customer, known or not."""
+        return BucketedTable(f"{table.path}_changes", "customer_id", self.buckets)
 
     @property
     def monthly(self) -> AdditiveReport:
@@ -134,9 +205,11 @@ def _known_customer_ids(spark: SparkSession, state: UpsertState) -> DataFrame:
     return versions.select(F.col("customer_id").cast("bigint").alias("customer_id"))
 
 
-def _sale_contribution(rows: DataFrame, sign: int) -> DataFrame:
-    s = F.lit(sign)
+def _sale_contribution(rows: DataFrame) -> DataFrame:
+    """What sales add to the monthly report, or take back where ``_sign`` is -1."""
+    s = F.col("_sign")
     return rows.where(F.col("product").isNotNull()).select(
+        F.col("customer_id").cast("bigint").alias("customer_id"),
         F.year("sale_date").alias("year"),
         F.month("sale_date").alias("month"),
         F.trim("product").alias("product"),
@@ -146,9 +219,11 @@ def _sale_contribution(rows: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _ticket_contribution(rows: DataFrame, sign: int) -> DataFrame:
-    s = F.lit(sign)
+def _ticket_contribution(rows: DataFrame) -> DataFrame:
+    """What tickets add to the support summary, or take back where ``_sign`` is -1."""
+    s = F.col("_sign")
     return rows.where(F.col("issue_type").isNotNull()).select(
+        F.col("customer_id").cast("bigint").alias("customer_id"),
         F.trim("issue_type").alias("issue_type"),
         F.trim("channel").alias("channel"),
         s.cast("long").alias("ticket_count"),
@@ -171,29 +246,42 @@ def merge_customer_batch(spark: SparkSession, state: UpsertState, batch: DataFra
     ids = rows.select(F.col("customer_id").cast("bigint").alias("customer_id"))
     new_ids = materialize(ids.join(_known_customer_ids(spark, state), "customer_id", "left_anti"))
     if not new_ids.isEmpty():
-        for table, report, contribution in (
-            (state.sales, state.monthly, _sale_contribution),
-            (state.tickets, state.support, _ticket_contribution),
-        ):
-            versions = table.read(spark)
-            if versions is not None:
-                # A fact may have moved to another customer since: its latest version decides.
-                facts = table.latest_of(_of_known(versions, new_ids))
-                report.add(contribution(_of_known(facts, new_ids), +1), "customers", batch_id)
+        for table, report in ((state.sales, state.monthly), (state.tickets, state.support)):
+            # Changes of a batch that was stopped do not count until its replay.
+            changes = state.changes(table).read(spark, table.folders(spark))
+            if changes is not None:
+                report.add(_of_known(changes, new_ids), "customers", batch_id)
     state.customers.append(rows, "customers", batch_id)
 
 
+def _replacements(rows: DataFrame, before: DataFrame | None, key: str) -> DataFrame:
+    """Rows that become the latest of their key (``_sign`` 1) and the rows they replace (-1)."""
+    if before is None:
+        return rows.withColumn("_sign", F.lit(1))
+    order = load_order_columns(rows, key)
+    new = rows.select(key, F.struct(F.lit(1).alias("_sign"), *rows.columns).alias("_new"))
+    old = before.select(key, F.struct(F.lit(-1).alias("_sign"), *rows.columns).alias("_old"))
+    later = F.struct(*[F.col(f"_new.{c}") for c in order]) > F.struct(*[F.col(f"_old.{c}") for c in order])
+    return (
+        new.join(old, key, "left")
+        .where(F.col("_old").isNull() | later)
+        .select(F.explode(F.array("_new", "_old")).alias("_row"))
+        .where(F.col("_row").isNotNull())
+        .select("_row.*")
+    )
+
+
 def _merge_facts(spark, state, stream, table, report, contribution, batch, batch_id) -> None:
     """Add the batch's latest rows to the report and take back the rows they replace."""
     if (stream, batch_id) in table.folders(spark):
         return
-    rows = materialize(latest_per_key(batch, table.key))
-    before = table.latest_of(rows)
-    before = rows.limit(0) if before is None else materialize(before)
-    after = latest_per_key(before.unionByName(rows), table.key)
-    known = _known_customer_ids(spark, state)
-    added = contribution(_of_known(after, known), +1)
-    report.add(added.unionByName(contribution(_of_known(before, known), -1)), stream, batch_id)
+    this = [(stream, batch_id)]
+    arrived, changes = state.arrived(table), state.changes(table)
+    arrived.append(latest_per_key(batch, table.key), stream, batch_id)
+    rows = arrived.read(spark, this)
+    replaced = _replacements(rows, table.latest_of(rows), table.key)
+    changes.append(contribution(replaced).repartition(state.buckets, "customer_id"), stream, batch_id)
+    report.add(_of_known(changes.read(spark, this), _known_customer_ids(spark, state)), stream, batch_id)
     table.append(rows, stream, batch_id)
 
 

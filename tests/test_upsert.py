@@ -113,6 +113,19 @@ def test_replaying_a_batch_changes_nothing(spark, scratch_dir, batch_raw):
     assert same(upsert.monthly_product_sales_view(spark, state), marts.monthly_product_sales(clean))
 
 
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_earlier_versions_are_not_shuffled(spark, scratch_dir):
+    state = UpsertState(os.path.join(scratch_dir, "state"), buckets=4)
+    for batch_id in (0, 1):
+        upsert.merge_sale_batch(spark, state, spark.createDataFrame(SALES[batch_id], SALE_SCHEMA), batch_id)
+    latest = state.sales.latest(spark)
+    assert latest.count() == 4
+    assert "Exchange" not in plan(latest)
+
+
 def data_files(root):
     return {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet") if p.is_file()}
 
