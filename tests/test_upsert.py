@@ -126,6 +126,14 @@ def test_earlier_versions_are_not_shuffled(spark, scratch_dir):
     assert "Exchange" not in plan(latest)
 
 
+def test_a_new_customer_finds_its_sales_without_a_shuffle(spark, scratch_dir):
+    state = UpsertState(os.path.join(scratch_dir, "state"), buckets=4)
+    upsert.merge_sale_batch(spark, state, spark.createDataFrame(SALES[0], SALE_SCHEMA), 0)
+    by_customer = state.changes(state.sales).read(spark).groupBy("customer_id").agg({"revenue": "sum"})
+    assert {row[0]: row[1] for row in by_customer.collect()} == {1: Decimal("50.00"), 2: Decimal("9.99"), 3: Decimal("5.00")}
+    assert "Exchange" not in plan(by_customer)
+
+
 def data_files(root):
     return {str(p): p.stat().st_mtime_ns for p in Path(root).rglob("*.parquet") if p.is_file()}
 
