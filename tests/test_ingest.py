@@ -237,3 +237,16 @@ def test_table_that_starts_from_given_rows_is_appended_to_once(loader):
     assert load() > first
     kept = loader.spark.table(target.table)
     assert kept.where(f"sale_id = {2**40}").count() == 1 and kept.where("sale_id = 10").count() == 1
+
+
+def test_very_many_files_are_looked_up_by_few_tasks(spark, loader, monkeypatch):
+    write_csv(loader.landing, {f"sales_{i}.csv": sales_file(f"{i},1,2024-05-01,Mouse,1,5.00") for i in range(70)})
+    threshold = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "10"}
+    monkeypatch.setattr(ingest, "SMALL_FILE_SETTINGS", ingest.SMALL_FILE_SETTINGS | threshold)
+    started, start = [], ingest._start
+    monkeypatch.setattr(ingest, "_start", lambda *args: started.append(start(*args)) or started[-1])
+    loader.load([SALES])
+    assert count(loader) == 70
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(started[0].runId)) for stage in tracker.getJobInfo(job).stageIds]
+    assert 10 < max(tracker.getStageInfo(stage).numTasks for stage in stages) < 70
