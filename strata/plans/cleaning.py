@@ -131,8 +131,12 @@ def clean_sales(raw: RawTables, customers: DataFrame | None = None) -> DataFrame
     so it only filters. Spark picks broadcast or shuffle by measured size, and
     adaptive execution splits the partition of a very large buyer.
     """
-    known = _known_customers(clean_customer_ids(raw) if customers is None else customers)
-    latest = latest_valid_sales(raw)
+    return sales_of_customers(latest_valid_sales(raw), clean_customer_ids(raw) if customers is None else customers)
+
+
+def sales_of_customers(latest: DataFrame, customers: DataFrame) -> DataFrame:
+    """The clean sales among ``latest``, the latest valid raw row of each sale."""
+    known = _known_customers(customers)
     return _sale_columns(latest.join(known, latest["customer_id"] == known["_known_customer"], "left_semi"))
 
 
