@@ -9,6 +9,8 @@ run every table holds its old or its new rows, and running again finishes the wo
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -77,6 +79,19 @@ def replace_table(df: DataFrame, wh: Warehouse, layer: str, name: str) -> str:
     return qualified
 
 
+def replace_tables(spark: SparkSession, wh: Warehouse, layer: str, tables: dict[str, Callable[[], DataFrame]]) -> None:
+    """Replace layer tables that do not need each other at the same time.
+
+    One table's jobs use the cores that another's last tasks leave idle. If one
+    fails, the others are still finished before its error is raised.
+    """
+    ensure_layer(spark, wh, layer)
+    with ThreadPoolExecutor(len(tables)) as pool:
+        runs = [pool.submit(lambda n=name, t=table: replace_table(t(), wh, layer, n)) for name, table in tables.items()]
+    for run in runs:
+        run.result()
+
+
 def saved_clean_tables(spark: SparkSession, wh: Warehouse) -> CleanTables:
     return CleanTables(*(spark.table(wh.table("clean", n)) for n in CLEAN_INPUTS))
 
@@ -87,8 +102,11 @@ def save_clean_inputs(raw: RawTables, wh: Warehouse) -> CleanTables:
     replace_table(customers, wh, "clean", "clean_customers")
     spark = raw.sales.sparkSession
     customers = spark.table(wh.table("clean", "clean_customers"))
-    replace_table(cleaning.clean_sales(raw, customers), wh, "clean", "clean_sales")
-    replace_table(cleaning.clean_support(raw, customers), wh, "clean", "clean_support")
+    facts = {
+        "clean_sales": lambda: cleaning.clean_sales(raw, customers),
+        "clean_support": lambda: cleaning.clean_support(raw, customers),
+    }
+    replace_tables(spark, wh, "clean", facts)
     return saved_clean_tables(spark, wh)
 
 
@@ -119,19 +137,25 @@ def build_clean_layer(raw: RawTables, wh: Warehouse, *, fail_on_orphans: bool =
     """
     spark = raw.sales.sparkSession
     clean = save_clean_inputs(raw, wh)
-    write_customer_quarantine(raw, wh)
-    write_sales_quarantine(raw, wh)
     at = _run_time()
 
     def t(name: str) -> DataFrame:
         return spark.table(wh.table("clean", name))
 
-    replace_table(display.customer_display_dim(clean.customers, at), wh, "clean", "silver_customer_dim")
-    replace_table(display.geography_dim(raw), wh, "clean", "silver_geography_dim")
-    replace_table(display.raw_issue_dim(raw), wh, "clean", "silver_issue_dim")
-    replace_table(display.raw_product_dim(raw), wh, "clean", "silver_product_dim")
-    replace_table(display.sales_display_fact(clean.sales, t("silver_product_dim"), at), wh, "clean", "silver_sales_fact")
-    replace_table(display.support_display_fact(clean.support, t("silver_issue_dim"), at), wh, "clean", "silver_support_fact")
+    dimensions = {
+        "customer_quarantine": lambda: cleaning.customer_quarantine(raw),
+        "sales_quarantine": lambda: cleaning.sales_quarantine(raw),
+        "silver_customer_dim": lambda: display.customer_display_dim(clean.customers, at),
+        "silver_geography_dim": lambda: display.geography_dim(raw),
+        "silver_issue_dim": lambda: display.raw_issue_dim(raw),
+        "silver_product_dim": lambda: display.raw_product_dim(raw),
+    }
+    facts = {
+        "silver_sales_fact": lambda: display.sales_display_fact(clean.sales, t("silver_product_dim"), at),
+        "silver_support_fact": lambda: display.support_display_fact(clean.support, t("silver_issue_dim"), at),
+    }
+    replace_tables(spark, wh, "clean", dimensions)
+    replace_tables(spark, wh, "clean", facts)
     counts = row_counts({name: t(name) for name in CLEAN_LAYER_TABLES})
     orphans = quality.orphan_counts(
         t("silver_sales_fact"),
@@ -168,14 +192,20 @@ def build_mart_layer(clean: CleanTables, wh: Warehouse, *, preview_rows: int = 1
         return spark.table(wh.table("mart", name))
 
     replace_table(marts.customer_dim(clean), wh, "mart", "gold_customer_dim")
-    replace_table(marts.date_dim(clean), wh, "mart", "gold_date_dim")
-    replace_table(marts.product_dim(clean), wh, "mart", "gold_product_dim")
-    replace_table(marts.issue_dim(clean), wh, "mart", "gold_issue_dim")
-    replace_table(marts.sales_fact(clean, t("gold_product_dim")), wh, "mart", "gold_sales_fact")
-    replace_table(marts.support_fact(clean, t("gold_issue_dim")), wh, "mart", "gold_support_fact")
-    replace_table(marts.monthly_product_sales(clean), wh, "mart", "monthly_product_sales")
-    replace_table(marts.customer_ranking(clean), wh, "mart", "customer_ranking")
-    replace_table(marts.support_summary(clean), wh, "mart", "support_summary")
+    dimensions = {
+        "gold_date_dim": lambda: marts.date_dim(clean),
+        "gold_product_dim": lambda: marts.product_dim(clean),
+        "gold_issue_dim": lambda: marts.issue_dim(clean),
+    }
+    facts_and_reports = {
+        "gold_sales_fact": lambda: marts.sales_fact(clean, t("gold_product_dim")),
+        "gold_support_fact": lambda: marts.support_fact(clean, t("gold_issue_dim")),
+        "monthly_product_sales": lambda: marts.monthly_product_sales(clean),
+        "customer_ranking": lambda: marts.customer_ranking(clean),
+        "support_summary": lambda: marts.support_summary(clean),
+    }
+    replace_tables(spark, wh, "mart", dimensions)
+    replace_tables(spark, wh, "mart", facts_and_reports)
     view = publish_customer_360(spark, wh)
     if preview_rows:
         spark.table(view).orderBy("customer_id").show(preview_rows, truncate=False)

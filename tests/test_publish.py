@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 import uuid
 
 from strata.plans import marts, publish
@@ -47,3 +48,15 @@ def test_rebuilding_the_layers_gives_the_same_tables(spark, scratch_dir):
     assert sorted(r["reason"] for r in quarantined.collect()) == [
         "bad_amount", "bad_quantity", "bad_quantity", "missing_sale_date"
     ]
+
+
+def test_tables_that_do_not_need_each_other_are_replaced_at_the_same_time(spark, scratch_dir):
+    wh = Warehouse(root=os.path.join(scratch_dir, "warehouse"), prefix=f"t{uuid.uuid4().hex[:8]}")
+    both = threading.Barrier(2, timeout=60)
+
+    def rows(count):
+        both.wait()
+        return spark.range(count)
+
+    publish.replace_tables(spark, wh, "mart", {"two": lambda: rows(2), "three": lambda: rows(3)})
+    assert [spark.table(wh.table("mart", name)).count() for name in ("two", "three")] == [2, 3]
