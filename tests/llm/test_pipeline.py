@@ -90,3 +90,17 @@ def test_packing_holds_every_piece_once(spark, stages):
     for parts in sequences.values():
         ends = [offset + length for offset, length in sorted(parts)]
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 2048
+
+
+def test_stages_hand_few_texts_at_once_to_python(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.range(0, 3000, 1, 1).withColumnRenamed("id", "doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(spark, docs, folder):
+        return docs.mapInPandas(lambda batches: (b.head(1).assign(doc_id=len(b)) for b in batches), "doc_id long")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", sizes)])
+    found = [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(found) == 3000 and max(found) <= 500
+    assert spark.conf.get(setting) == before
