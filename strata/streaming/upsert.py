@@ -13,7 +13,8 @@ valid later adds its own to the report, and no version is looked up again.
 
 Versions are bucketed by their key, and changes by customer. A batch is joined to
 all earlier ones bucket by bucket, so only its own rows are shuffled, however
-many came before.
+many came before. Its keys are looked up in a hash table, so earlier rows are
+not sorted either.
 
 A batch writes its changes first and its versions last. With the versions in
 place it is done, and a replay skips it; otherwise a replay writes the changes
@@ -107,7 +108,14 @@ class BucketedTable(BatchTable):
         # A batch without rows leaves no file to take the columns from.
         spark.createDataFrame([], rows.schema).write.mode("ignore").parquet(f"{self.path}_schema")
         name = f"{self.name}_{uuid.uuid4().hex}"
-        rows.write.format("parquet").bucketBy(self.buckets, self.key).option("path", folder).saveAsTable(name)
+        # A task keeps one file open per bucket instead of sorting its rows by bucket.
+        open_files = "spark.sql.maxConcurrentOutputFileWriters"
+        before = spark.conf.get(open_files)
+        spark.conf.set(open_files, str(self.buckets))
+        try:
+            rows.write.format("parquet").bucketBy(self.buckets, self.key).option("path", folder).saveAsTable(name)
+        finally:
+            spark.conf.set(open_files, before)
         # The table is external: dropping it keeps its files.
         spark.sql(f"DROP TABLE {name}")
 
@@ -125,7 +133,8 @@ class VersionTable(BucketedTable):
         versions = self.read(keys.sparkSession)
         if versions is None:
             return None
-        return latest_per_key(versions.join(keys.select(self.key), self.key, "left_semi"), self.key)
+        wanted = keys.select(self.key).hint("shuffle_hash")
+        return latest_per_key(versions.join(wanted, self.key, "left_semi"), self.key)
 
 
 @dataclass(frozen=True)
@@ -250,7 +259,7 @@ def merge_customer_batch(spark: SparkSession, state: UpsertState, batch: DataFra
             # Changes of a batch that was stopped do not count until its replay.
             changes = state.changes(table).read(spark, table.folders(spark))
             if changes is not None:
-                report.add(_of_known(changes, new_ids), "customers", batch_id)
+                report.add(_of_known(changes, new_ids.hint("shuffle_hash")), "customers", batch_id)
     state.customers.append(rows, "customers", batch_id)
 
 
@@ -281,7 +290,8 @@ def _merge_facts(spark, state, stream, table, report, contribution, batch, batch
     rows = arrived.read(spark, this)
     replaced = _replacements(rows, table.latest_of(rows), table.key)
     changes.append(contribution(replaced).repartition(state.buckets, "customer_id"), stream, batch_id)
-    report.add(_of_known(changes.read(spark, this), _known_customer_ids(spark, state)), stream, batch_id)
+    known = _known_customer_ids(spark, state).hint("shuffle_hash")
+    report.add(_of_known(changes.read(spark, this), known), stream, batch_id)
     table.append(rows, stream, batch_id)
 
 

@@ -126,6 +126,21 @@ def test_earlier_versions_are_not_shuffled(spark, scratch_dir):
     assert "Exchange" not in plan(latest)
 
 
+def test_earlier_versions_are_looked_up_without_sorting_them(spark, scratch_dir):
+    state = UpsertState(os.path.join(scratch_dir, "state"), buckets=4)
+    upsert.merge_sale_batch(spark, state, spark.createDataFrame(SALES[0], SALE_SCHEMA), 0)
+    arrived = state.arrived(state.sales).read(spark)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for tables too large to broadcast
+    try:
+        found = state.sales.latest_of(arrived)
+        assert found.count() == arrived.count() > 0
+        assert "SortMergeJoin" not in plan(found) and "Exchange" not in plan(found)
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_a_new_customer_finds_its_sales_without_a_shuffle(spark, scratch_dir):
     state = UpsertState(os.path.join(scratch_dir, "state"), buckets=4)
     upsert.merge_sale_batch(spark, state, spark.createDataFrame(SALES[0], SALE_SCHEMA), 0)
