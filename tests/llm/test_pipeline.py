@@ -104,3 +104,21 @@ def test_stages_hand_few_texts_at_once_to_python(spark, tmp_path, monkeypatch):
     found = [row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
     assert sum(found) == 3000 and max(found) <= 500
     assert spark.conf.get(setting) == before
+
+
+def test_stages_read_few_texts_at_once(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.parquet.columnarReaderBatchSize"
+    before = spark.conf.get(setting)
+    spark.range(0, 3000, 1, 1).withColumnRenamed("id", "doc_id").write.parquet(f"{tmp_path}/documents.parquet")
+    seen = []
+
+    def batches(spark, docs, folder):
+        scan = docs._jdf.queryExecution().executedPlan().collectLeaves().head()
+        read = scan.executeColumnar().count()
+        seen.append(read)
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("batches", batches)])
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 3000
+    assert seen[0] >= 3000 / 256
+    assert spark.conf.get(setting) == before
