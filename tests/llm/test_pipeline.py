@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 from collections import Counter, defaultdict
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from strata.llm.packing import cut_documents, default_tokenizer
+from strata.llm.repeated_spans import drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -122,3 +125,23 @@ def test_stages_read_few_texts_at_once(spark, tmp_path, monkeypatch):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 3000
     assert seen[0] >= 3000 / 256
     assert spark.conf.get(setting) == before
+
+
+def test_quality_stage_alone_hands_few_texts_at_once_to_python(spark, tmp_path, monkeypatch):
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    size = F.pandas_udf(lambda texts: pd.Series([str(len(texts))] * len(texts)), "string")
+    monkeypatch.setattr(
+        corpus_pipeline, "score_quality", lambda docs, model: docs.withColumn("text", size("text")).withColumn("score", F.lit(1.0))
+    )
+    found = [int(row.text) for row in corpus_pipeline.keep_good_documents(spark, docs, str(tmp_path)).collect()]
+    assert len(found) == 3000 and max(found) <= 500
+    assert spark.conf.get(setting) == before
+
+
+def test_repeated_passages_are_cut_once(spark):
+    docs = spark.createDataFrame([(1, "one two three " * 40), (2, "four")], "doc_id long, text string")
+    plan = drop_repeated_passages(docs)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
